@@ -21,16 +21,19 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
 }
 
 
 def write_dataset(df: DataFrame, path: str) -> None:
     """Replace the export folder ``path`` with ``df`` as CSV part files with a header."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    # An empty string is written as "" so that it reads back apart from NULL.
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def read_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export written by ``write_dataset`` back with its schema."""
+    # The parser hands back its null marker for an unquoted empty field and the empty
+    # value for a quoted one; a marker that never occurs in text keeps the two apart.
     return (spark.read.schema(schema).options(**CSV_OPTIONS)
+            .option("nullValue", "\u0001").option("emptyValue", "")
             .option("multiLine", "true").option("mode", "FAILFAST").csv(path))

@@ -40,7 +40,7 @@ def _stream_path(spark: SparkSession, source: str) -> str:
 def read_arrivals(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of raw documents from Parquet files landing in ``source``."""
     source = _stream_path(spark, source)
-    reader = spark.readStream.schema(ENVELOPE)
+    reader = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
