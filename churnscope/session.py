@@ -55,3 +55,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder, for job outputs and lineage cuts."""
     return "/".join([checkpoint_dir(spark), "churnscope", *parts])
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from there.
+
+    Used where one intermediate result feeds several branches of a plan: it is
+    computed once, and a lost executor re-reads it instead of recomputing its lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
