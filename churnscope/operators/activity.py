@@ -47,17 +47,17 @@ def _parse_time(text: Column) -> Column:
 
 
 def parse_documents(raw: DataFrame) -> DataFrame:
-    """Parse each distinct document once and extract every field the reports use.
+    """Parse each document and extract every field the reports use.
 
-    Adds ``is_object`` and ``timestamp_present`` next to the normalised columns.
-    Repeated copies of a document (same ``log_id``) are kept once.
+    Adds ``is_object`` and ``timestamp_present`` next to the normalised columns and
+    keeps ``doc``. Parsing is map-side; repeated copies are not removed here, so callers
+    de-duplicate the narrow rows they keep rather than shuffling raw document text.
     """
-    docs = raw.select("log_id", "doc", "ingested_at").dropDuplicates(["log_id"])
     v = F.col("_v")
     ts_text = F.coalesce(_get(v, "$.timestamp['$date']", "string"),
                          _get(v, "$.timestamp", "string"))
     ts_value = _get(v, "$.timestamp", "variant")
-    parsed = docs.withColumn("_v", F.try_parse_json("doc"))
+    parsed = raw.select("log_id", "doc", "ingested_at").withColumn("_v", F.try_parse_json("doc"))
     return parsed.select(
         "log_id",
         "doc",
@@ -75,6 +75,24 @@ def parse_documents(raw: DataFrame) -> DataFrame:
     )
 
 
+def typed_rows(parsed: DataFrame) -> DataFrame:
+    """The normalised columns of parsed documents that are JSON objects, one row per
+    ``log_id`` (copies share every value, so any one of them is kept)."""
+    return (parsed.where("is_object").select(*NORMALIZED_COLUMNS)
+            .dropDuplicates(["log_id"]))
+
+
+def unusable_rows(parsed: DataFrame) -> DataFrame:
+    """``log_id, reason, doc`` of parsed documents with a problem, one row per ``log_id``."""
+    reason = (F.when(~F.col("is_object"), "unparseable_json")
+              .when(F.col("user_id").isNull(), "missing_user")
+              .when(~F.col("timestamp_present"), "missing_timestamp")
+              .when(F.col("event_time").isNull(), "bad_timestamp"))
+    return (parsed.select("log_id", reason.alias("reason"), "doc")
+            .where(F.col("reason").isNotNull())
+            .dropDuplicates(["log_id"]))
+
+
 def normalize_activity(raw: DataFrame) -> DataFrame:
     """One typed row per distinct document that parses as a JSON object.
 
@@ -85,19 +103,13 @@ def normalize_activity(raw: DataFrame) -> DataFrame:
     ``yyyy-MM-dd HH:mm:ss`` as UTC, else NULL; ``has_feature`` tells whether the feature
     key is present even with a null value; a missing or null duration is 0.
     """
-    return parse_documents(raw).where("is_object").select(*NORMALIZED_COLUMNS)
+    return typed_rows(parse_documents(raw))
 
 
 def invalid_activity_docs(raw: DataFrame) -> DataFrame:
     """Documents that cannot be used as they are, with the first problem found:
     ``unparseable_json``, ``missing_user``, ``missing_timestamp`` or ``bad_timestamp``."""
-    p = parse_documents(raw)
-    reason = (F.when(~F.col("is_object"), "unparseable_json")
-              .when(F.col("user_id").isNull(), "missing_user")
-              .when(~F.col("timestamp_present"), "missing_timestamp")
-              .when(F.col("event_time").isNull(), "bad_timestamp"))
-    return (p.select("log_id", reason.alias("reason"), "doc")
-            .where(F.col("reason").isNotNull()))
+    return unusable_rows(parse_documents(raw))
 
 
 def _day(activity: DataFrame) -> Column:

@@ -90,9 +90,8 @@ def ingest_activity_logs(spark: SparkSession, tables_dir: str, out_dir: str | No
         parsed = act.parse_documents(read_activity(spark, tables_dir)).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
-            store.write_parquet(parsed.where("is_object").select(*act.NORMALIZED_COLUMNS), target)
-            store.write_parquet(parsed.where(~F.col("is_object")).select(
-                "log_id", F.lit("unparseable_json").alias("reason"), "doc"), quarantine)
+            store.write_parquet(act.typed_rows(parsed), target)
+            store.write_parquet(act.unusable_rows(parsed.where(~F.col("is_object"))), quarantine)
         finally:
             parsed.unpersist()
     return spark.read.parquet(target)

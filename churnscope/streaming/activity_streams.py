@@ -46,11 +46,23 @@ def read_arrivals(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def _distinct_docs(raw: DataFrame) -> DataFrame:
-    return (raw.withWatermark("ingested_at", DEDUP_DELAY)
+def _distinct(rows: DataFrame) -> DataFrame:
+    return (rows.withWatermark("ingested_at", DEDUP_DELAY)
             .dropDuplicatesWithinWatermark(["log_id"]))
 
 
+def _objects(raw: DataFrame) -> DataFrame:
+    return act.parse_documents(raw).where("is_object").select(*act.NORMALIZED_COLUMNS)
+
+
+def _parsed_narrow(raw: DataFrame) -> DataFrame:
+    """Parsed documents with the raw text kept only where it is needed (unparseable
+    documents), so the de-duplication shuffle carries typed columns."""
+    p = act.parse_documents(raw)
+    return p.select(*act.NORMALIZED_COLUMNS, "is_object",
+                    F.when(~F.col("is_object"), F.col("doc")).alias("doc"))
+
+
 def _run(query_builder, checkpoint: str, available_now: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -81,19 +93,17 @@ def ingest_stream(spark: SparkSession, source: str, out: str,
     table, quarantine = f"{out}/activity", f"{out}/quarantine"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = act.parse_documents(batch)
-        store.write_parquet(parsed.where("is_object").select(*act.NORMALIZED_COLUMNS),
+        store.write_parquet(batch.where("is_object").select(*act.NORMALIZED_COLUMNS),
                             _batch_path(table, batch_id))
-        store.write_parquet(parsed.where(~F.col("is_object")).select(
+        store.write_parquet(batch.where(~F.col("is_object")).select(
             "log_id", F.lit("unparseable_json").alias("reason"), "doc"),
             _batch_path(quarantine, batch_id))
 
-    docs = _distinct_docs(read_arrivals(spark, source, max_files_per_trigger))
+    docs = _distinct(_parsed_narrow(read_arrivals(spark, source, max_files_per_trigger)))
     _run(docs.writeStream.foreachBatch(write_batch), f"{out}/_checkpoint")
     stored = read_batches(spark, table)
     if stored is None:
-        return spark.createDataFrame([], act.parse_documents(
-            spark.createDataFrame([], ENVELOPE)).select(*act.NORMALIZED_COLUMNS).schema)
+        return act.normalize_activity(spark.createDataFrame([], ENVELOPE))
     return stored.drop("batch")
 
 
@@ -108,7 +118,8 @@ def feature_daily_users_stream(spark: SparkSession, source: str, out: str,
         inc = batch.groupBy("feature", "date").agg(F.count("user_id").alias("new_users"))
         store.write_parquet(inc, _batch_path(deltas, batch_id))
 
-    docs = act.normalize_activity(read_arrivals(spark, source, max_files_per_trigger))
+    # Copies of a document add the same triple, so no log_id state is needed here.
+    docs = _objects(read_arrivals(spark, source, max_files_per_trigger))
     triples = (docs.where("has_feature")
                .select("feature", day_text(utc_date(F.col("event_time"))).alias("date"),
                        "user_id")
@@ -135,8 +146,8 @@ def user_engagement_totals_stream(spark: SparkSession, source: str, out: str,
             F.col("sessions") + F.lit(2) * F.col("feature_clicks") + F.col("total_duration") / 100)
         store.write_parquet(scored, _batch_path(updates, batch_id))
 
-    docs = act.normalize_activity(_distinct_docs(read_arrivals(spark, source,
-                                                               max_files_per_trigger)))
+    docs = _distinct(_parsed_narrow(read_arrivals(spark, source, max_files_per_trigger))
+                     .where("is_object").select(*act.NORMALIZED_COLUMNS))
     totals = (docs.groupBy("user_id")
               .agg(F.count(F.lit(1)).alias("sessions"),
                    F.count_if(F.col("event_type") == "feature_click").alias("feature_clicks"),
@@ -169,7 +180,8 @@ def onboarding_progress_stream(spark: SparkSession, source: str, out: str,
             "first_step_time", "last_step_time")
         store.write_parquet(rows, _batch_path(updates, batch_id))
 
-    docs = act.normalize_activity(read_arrivals(spark, source, max_files_per_trigger))
+    # Seen steps and first/last times are unchanged by copies: no log_id state.
+    docs = _objects(read_arrivals(spark, source, max_files_per_trigger))
     progress = (docs.where(F.col("user_id").isNotNull() & F.col("event_type").isin(*steps))
                 .groupBy("user_id")
                 .agg(F.collect_set("event_type").alias("_seen"),
