@@ -83,10 +83,11 @@ def rank_desc(df: DataFrame, group_cols: Sequence[str], value: str,
 
 
 def interpolated_quantiles(df: DataFrame, value: str, probs: Sequence[float],
-                           names: Sequence[str], **kw) -> DataFrame:
-    """One row: the linear-interpolation quantiles (position ``(n-1)p`` between order
-    statistics), plus ``n``, ``min_value`` and ``max_value``. Exact."""
-    ranks = value_ranks(df, [], value, **kw)
+                           names: Sequence[str], group_cols: Sequence[str] = (), **kw) -> DataFrame:
+    """Linear-interpolation quantiles (position ``(n-1)p`` between order statistics),
+    plus ``n``, ``min_value`` and ``max_value``: one row, or one row per group. Exact."""
+    group_cols = list(group_cols)
+    ranks = value_ranks(df, group_cols, value, **kw)
     # Order statistic k (0-based) is the value with below <= k < below + cnt.
     def holds(k: Column) -> Column:
         return (F.col("below") <= k) & (k < F.col("below") + F.col("cnt"))
@@ -99,9 +100,10 @@ def interpolated_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         picks += [F.max(F.when(holds(lo), F.col(value))).alias(f"_{name}_lo"),
                   F.max(F.when(holds(hi), F.col(value))).alias(f"_{name}_hi"),
                   F.max(h - lo).alias(f"_{name}_f")]
-    agg = ranks.agg(F.max("n").alias("n"), F.min(value).alias("min_value"),
-                    F.max(value).alias("max_value"), *picks)
-    out = [F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+    agg = ranks.groupBy(*group_cols).agg(
+        F.max("n").alias("n"), F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"), *picks)
+    out = [*group_cols, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
            F.col("min_value").cast("double").alias("min_value")]
     for name in names:
         lo_v = F.col(f"_{name}_lo").cast("double")

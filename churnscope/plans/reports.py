@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import engagement as eng
 from churnscope.operators.churn_model import churn_risk_scores as score
-from churnscope.operators import matching, quality, revenue, subscriptions
+from churnscope.operators import matching, quality, revenue, subscriptions, support
 from churnscope.operators.clusters import duplicate_account_clusters as _clusters
 from churnscope.session import use_utc
 from churnscope.sources.tables import Tables
@@ -218,3 +218,15 @@ def churn_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return score(t.customers, t.subscriptions, t.plans, t.billing_invoices, t.support_tickets,
                  t.engagement, REPORT_INSTANT)
+
+
+def ticket_resolution_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return support.ticket_resolution_times(_t(spark, tables_dir).support_tickets)
+
+
+def churn_by_signup_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return support.churn_by_signup_cohort(_t(spark, tables_dir).customers)
+
+
+def invoice_collection_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return support.invoice_collection_by_month(_t(spark, tables_dir).billing_invoices)

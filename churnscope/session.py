@@ -34,22 +34,25 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, registered for checkpoints.
 
-    On a cluster the setting must be given (it has to be a shared file system).
-    In local mode, when nothing is set, a fresh folder is made and registered.
+    On a cluster the setting must be given (it has to be a shared file system). In local
+    mode, when nothing is set, a fresh folder is made and registered. The returned path
+    is the configured folder itself, not the per-application sub-folder Spark creates
+    inside it, so job outputs placed below it are found again after a restart.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if not base and current:
+        base = current.rstrip("/").rsplit("/", 1)[0]
+    if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        base = tempfile.mkdtemp(prefix="churnscope-checkpoints-")
     if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    current = tempfile.mkdtemp(prefix="churnscope-checkpoints-")
-    sc.setCheckpointDir(current)
-    return current
+        sc.setCheckpointDir(base)
+    return base.rstrip("/")
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
