@@ -58,7 +58,7 @@ def parse_documents(raw: DataFrame) -> DataFrame:
                          _get(v, "$.timestamp", "string"))
     ts_value = _get(v, "$.timestamp", "variant")
     parsed = raw.select("log_id", "doc", "ingested_at").withColumn("_v", F.try_parse_json("doc"))
-    return parsed.select(
+    fields = parsed.select(
         "log_id",
         "doc",
         (v.isNotNull() & F.regexp_like(F.col("doc"), F.lit(r"^\s*\{"))).alias("is_object"),
@@ -73,6 +73,10 @@ def parse_documents(raw: DataFrame) -> DataFrame:
         .alias("session_duration_sec"),
         "ingested_at",
     )
+    # Emit the fields through a one-element generator. Filters on them (``is_object``,
+    # a reason) then stay above it: pushed below, Spark would substitute each field's
+    # expression and parse the document again for every field the filter reads.
+    return fields.select(F.inline(F.array(F.struct(*fields.columns))))
 
 
 def typed_rows(parsed: DataFrame) -> DataFrame:

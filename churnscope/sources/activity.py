@@ -19,9 +19,19 @@ ENVELOPE = SCHEMAS["user_activity_logs"]
 
 
 def read_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed activity table with its envelope schema checked."""
-    return conform(spark.read.parquet(table_path(tables_dir, "user_activity_logs")),
-                   ENVELOPE, "user_activity_logs")
+    """The landed activity table with its envelope schema checked.
+
+    Parsing a document costs far more than reading it, so when the files give fewer
+    splits than the session has cores (one small file with a single row group, say)
+    the rows are first spread over that many partitions. A large table read from many
+    files already has more splits than cores and is not shuffled.
+    """
+    df = conform(spark.read.parquet(table_path(tables_dir, "user_activity_logs")),
+                 ENVELOPE, "user_activity_logs")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_activity_jsonl(spark: SparkSession, path: str, log_id_key: str = "_id") -> DataFrame:
