@@ -65,7 +65,7 @@ def churn_features(customers: DataFrame, subscriptions: DataFrame, plans: DataFr
                     F.count_if(F.col("status").isin("uncollectible", "refunded"))
                     .alias("failed_invoices")))
     plan_price = (latest_subscription_per_customer(subscriptions)
-                  .join(F.broadcast(plans.select("plan_id", "monthly_price_usd")), "plan_id", "left")
+                  .join(plans.select("plan_id", "monthly_price_usd"), "plan_id", "left")
                   .select("customer_id", F.col("monthly_price_usd").cast("double").alias("list_price")))
     sub_n = subscriptions.groupBy("customer_id").agg(F.count(F.lit(1)).alias("subscriptions"))
     out = (cut.join(usage, "customer_id", "left").join(support, "customer_id", "left")

@@ -24,7 +24,7 @@ def account_subscription_extract(customers: DataFrame, subscriptions: DataFrame,
     """One row per subscription of a known customer on a known plan, with account
     fields and the plan tier."""
     return (subscriptions.select("customer_id", "plan_id", "start_date", "end_date")
-            .join(F.broadcast(plans.select("plan_id", "plan_tier")), "plan_id")
+            .join(plans.select("plan_id", "plan_tier"), "plan_id")
             .join(customers.select("customer_id", "company_name", "is_active", "churned_at"),
                   "customer_id")
             .select("customer_id", "company_name", "is_active", "churned_at", "plan_tier",

@@ -36,7 +36,7 @@ def account_data_checks(customers: DataFrame, subscriptions: DataFrame, plans: D
                         invoices: DataFrame, tickets: DataFrame, members: DataFrame) -> DataFrame:
     """One row per check: ``table_name, check_name, violations``. Each table is scanned
     once; orphan checks join against the distinct parent keys."""
-    plan_ids = F.broadcast(plans.select("plan_id", F.lit(True).alias("_plan")))
+    plan_ids = plans.select("plan_id", F.lit(True).alias("_plan"))
     subs = (_with_known_customer(subscriptions, customers).join(plan_ids, "plan_id", "left")
             .agg(_count_if(F.col("_known").isNull()).alias("orphan_customer"),
                  _count_if(F.col("_plan").isNull()).alias("orphan_plan"),

@@ -1,6 +1,8 @@
 """Revenue and plan reports over the account tables.
 
-Joins to ``plans`` are broadcast: the price list is a fixed, small table. Every other
+Joins to ``plans`` carry no broadcast hint: the price list is small, so Spark's size
+check (``spark.sql.autoBroadcastJoinThreshold``, and AQE at run time) broadcasts it, and
+would fall back to a shuffled join should it ever outgrow the threshold. Every other
 join first reduces its inputs to one row per key (per customer, per customer and day),
 so no report multiplies rows through a join fan-out before aggregating; where a
 report's definition counts a fan-out, the multiplicity is carried as a number.
@@ -26,7 +28,7 @@ TOTAL = T.DecimalType(18, 2)
 
 
 def _plans(plans: DataFrame, *cols: str) -> DataFrame:
-    return F.broadcast(plans.select("plan_id", *cols))
+    return plans.select("plan_id", *cols)
 
 
 def recent_ticket_counts(customers: DataFrame, tickets: DataFrame, as_of,
@@ -140,8 +142,8 @@ def downgrade_pairs(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     before the new one started and the new list price is lower."""
     priced = (subscriptions.select("subscription_id", "customer_id", "plan_id",
                                    "start_date", "end_date")
-              .join(F.broadcast(plans.where(F.col("monthly_price_usd").isNotNull())
-                                .select("plan_id", "monthly_price_usd")), "plan_id"))
+              .join(plans.where(F.col("monthly_price_usd").isNotNull())
+                    .select("plan_id", "monthly_price_usd"), "plan_id"))
     old = priced.where(F.col("end_date").isNotNull()).select(
         "customer_id", F.col("subscription_id").alias("old_subscription_id"),
         F.col("plan_id").alias("prev_plan_id"), F.col("end_date").alias("_old_end"),
@@ -200,8 +202,8 @@ def downgrades_after_tickets(customers: DataFrame, subscriptions: DataFrame, pla
     rows = (recent.join(counted, ["customer_id", "downgrade_date"])
             .join(customers.select("customer_id", "company_name", "contact_email",
                                    "industry", "company_size"), "customer_id")
-            .join(F.broadcast(prev), "prev_plan_id")
-            .join(F.broadcast(curr), "curr_plan_id"))
+            .join(prev, "prev_plan_id")
+            .join(curr, "curr_plan_id"))
     out = rows.select(
         "customer_id", "company_name", "contact_email", "industry", "company_size",
         day_text(F.col("downgrade_date")).alias("downgrade_date"),

@@ -36,7 +36,7 @@ def current_tiers(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """``customer_id, plan_tier`` from each customer's latest subscription; the tier is
     NULL when that subscription's plan is unknown."""
     latest = latest_subscription_per_customer(subscriptions)
-    tiers = F.broadcast(plans.select("plan_id", "plan_tier"))
+    tiers = plans.select("plan_id", "plan_tier")
     return latest.join(tiers, "plan_id", "left").select("customer_id", "plan_tier")
 
 
