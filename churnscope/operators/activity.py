@@ -128,48 +128,43 @@ def user_weekly_activity(activity: DataFrame) -> DataFrame:
                  F.sum("session_duration_sec").cast("double").alias("total_duration_sec")))
 
 
-def _join_on_user(left: DataFrame, right: DataFrame) -> DataFrame:
-    r = right.withColumnRenamed("user_id", "_ruser")
-    return left.join(r, left["user_id"].eqNullSafe(r["_ruser"]), "inner").drop("_ruser")
-
-
-def _discrete_quartiles(activity: DataFrame, probs=(0.25, 0.5, 0.75),
-                        names=("p25", "p50", "p75")) -> DataFrame:
-    """Exact discrete quantiles per user: the smallest duration d with at least p of
-    the user's durations <= d. Runs over (user, distinct duration) counts."""
-    counts = (activity.groupBy("user_id", "session_duration_sec")
-              .agg(F.count(F.lit(1)).alias("_c")))
-    by_user = Window.partitionBy("user_id")
-    running = by_user.orderBy("session_duration_sec").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    counts = (counts.withColumn("_cum", F.sum("_c").over(running))
-              .withColumn("_n", F.sum("_c").over(by_user)))
-    aggs = []
-    for p, name in zip(probs, names):
-        num, den = p.as_integer_ratio()
-        reached = F.col("_cum") * F.lit(den) >= F.col("_n") * F.lit(num)
-        aggs.append(F.min(F.when(reached, F.col("session_duration_sec"))).cast("double")
-                    .alias(name))
-    return counts.groupBy("user_id").agg(*aggs)
-
-
-def weekly_session_profile(activity: DataFrame, by_year: bool = False) -> DataFrame:
+def weekly_session_profile(activity: DataFrame, by_year: bool = False,
+                           probs=(0.25, 0.5, 0.75), names=("p25", "p50", "p75")) -> DataFrame:
     """Per user: documents per active week and exact quartiles of session durations.
 
     A week is the Sunday-based week number of the UTC day (``by_year=False`` merges
     equal numbers of different years) or the pair (year, week number). Documents
     without a time form one NULL week; documents without a user form one NULL user.
+    A quartile is the smallest duration d with at least p of the user's durations <= d.
+
+    One grouping-sets aggregate counts documents per (user, week) and per (user,
+    duration), so the documents are read once. A user then costs one row per active
+    week and per distinct duration, never one per document.
     """
     day = utc_date(F.col("event_time"))
-    week_key = [F.year(day).alias("_y"), sunday_week(day).alias("_w")] if by_year \
-        else [sunday_week(day).alias("_w")]
-    weeks = (activity.groupBy("user_id", *week_key).agg(F.count(F.lit(1)).alias("_c"))
-             .groupBy("user_id")
-             .agg((F.sum("_c") / F.count(F.lit(1))).cast("double")
-                  .alias("avg_sessions_per_week")))
-    quartiles = _discrete_quartiles(activity)
-    return _join_on_user(weeks, quartiles).select(
-        "user_id", "avg_sessions_per_week", "p25", "p50", "p75")
+    week_cols = ["_y", "_w"] if by_year else ["_w"]
+    keyed = activity.select("user_id", F.year(day).alias("_y"), sunday_week(day).alias("_w"),
+                            "session_duration_sec")
+    dur = "session_duration_sec"
+    counted = (keyed.groupingSets([["user_id", *week_cols], ["user_id", dur]],
+                                  "user_id", *week_cols, dur)
+               .agg(F.count(F.lit(1)).alias("_c"), (F.grouping(dur) == 0).alias("_is_dur")))
+    dur_c = F.when(F.col("_is_dur"), F.col("_c")).otherwise(F.lit(0))
+    by_user = Window.partitionBy("user_id")
+    running = by_user.orderBy("_is_dur", dur).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    counted = (counted.withColumn("_cum", F.sum(dur_c).over(running))
+               .withColumn("_n", F.sum(dur_c).over(by_user)))
+    quartiles = []
+    for p, name in zip(probs, names):
+        num, den = p.as_integer_ratio()
+        reached = F.col("_is_dur") & (F.col("_cum") * F.lit(den) >= F.col("_n") * F.lit(num))
+        quartiles.append(F.min(F.when(reached, F.col(dur))).cast("double").alias(name))
+    week_row = ~F.col("_is_dur")
+    return counted.groupBy("user_id").agg(
+        (F.sum(F.when(week_row, F.col("_c"))) / F.count(F.when(week_row, F.lit(1))))
+        .cast("double").alias("avg_sessions_per_week"),
+        *quartiles)
 
 
 def feature_daily_users(activity: DataFrame) -> DataFrame:
