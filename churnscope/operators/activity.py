@@ -241,8 +241,13 @@ def feature_adoption_by_tier(activity: DataFrame, account_tiers: DataFrame) -> D
                  F.sum("_docs").cast("long").alias("events")))
 
 
-def approx_feature_daily_users(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``feature_daily_users`` with HyperLogLog++ distinct counts (relative std. error ``rsd``)."""
+def approx_feature_daily_users(activity: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """``feature_daily_users`` with HyperLogLog++ distinct counts (relative std. error ``rsd``).
+
+    The default 0.02 keeps a 5% error at 2.5 standard errors (about 99% of groups) with
+    a quarter of the sketch size that 0.01 needs; small groups are counted almost
+    exactly by the sketch's linear-counting range.
+    """
     return (activity.where("has_feature")
             .groupBy("feature", day_text(utc_date(F.col("event_time"))).alias("date"))
             .agg(F.approx_count_distinct("user_id", rsd).alias("DAU_estimate")))
