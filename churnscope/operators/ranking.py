@@ -76,6 +76,10 @@ def rank_desc(df: DataFrame, group_cols: Sequence[str], value: str,
     ranks = ranks.select(
         *[F.col(g).alias(f"_r_{g}") for g in group_cols], F.col(value).alias("_r_v"),
         (F.col("n") - F.col("below") - F.col("cnt") + 1).cast("int").alias(rank_name))
+    # Many-to-one: ``ranks`` has one row per (group, value). A value shared by a large
+    # share of rows (zero revenue, say) is one hot key; AQE's skew-join handling
+    # (``spark.sql.adaptive.skewJoin.enabled``) splits that side's partition and
+    # repeats the single matching rank row for each piece.
     cond = df[value] == ranks["_r_v"]
     for g in group_cols:
         cond = cond & df[g].eqNullSafe(ranks[f"_r_{g}"])
