@@ -19,6 +19,11 @@ def build_session(master: str | None = None, app_name: str = "churnscope",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Streaming state (distinct users per feature and day, totals per user) grows
+        # with the data; RocksDB keeps it on local disk with incremental checkpoints
+        # instead of in executor memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
