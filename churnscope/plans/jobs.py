@@ -87,8 +87,12 @@ def ingest_activity_logs(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = _out(spark, "activity_ingest", tables_dir, out_dir)
     target, quarantine = f"{out}/activity", f"{out}/quarantine"
     if not store.is_committed(spark, target) or not store.is_committed(spark, quarantine):
-        parsed = act.parse_documents(read_activity(spark, tables_dir)).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        # Both outputs come from one parse. What is kept between the two writes is the
+        # typed columns, plus the raw text only of documents that did not parse.
+        parsed = (act.parse_documents(read_activity(spark, tables_dir))
+                  .select(*act.NORMALIZED_COLUMNS, "is_object", "timestamp_present",
+                          F.when(~F.col("is_object"), F.col("doc")).alias("doc"))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             store.write_parquet(act.typed_rows(parsed), target)
             store.write_parquet(act.unusable_rows(parsed.where(~F.col("is_object"))), quarantine)
