@@ -44,3 +44,18 @@ def test_date_filters_reach_the_scan(spark, sf0001):
 def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = plan_text(reports.recent_ticket_counts(spark, sf0001))
     assert "ReadSchema: struct<customer_id:bigint,created_at:timestamp>" in plan
+
+
+ACTIVITY_REPORTS = [(n, fn) for n, fn in REPORTS
+                    if getattr(fn, "__module__", "") == activity_reports.__name__]
+
+
+@pytest.mark.parametrize("name,fn", ACTIVITY_REPORTS, ids=[n for n, _ in ACTIVITY_REPORTS])
+def test_documents_are_scanned_and_parsed_once(spark, sf0001, name, fn):
+    plan = plan_text(fn(spark, sf0001))
+    assert plan.count("FileScan parquet [log_id") == 1
+    # A filter on parsed fields must not be pushed below the parse, where it would
+    # parse each document again for every field it reads.
+    for line in plan.splitlines():
+        if "Filter " in line:
+            assert "parseJson" not in line
