@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.llm import line_dedup as lines
+from churnscope.llm import mixing
 from churnscope.llm import substring_dedup as substrings
 
 
@@ -19,3 +21,17 @@ def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     the corpus are cut, as counts and a digest."""
     cut = substrings.remove_repeats(_table(spark, tables_dir, "documents"), min_words=35)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes from each document, the sources weighing 1, 2 and
+    3 in turn and no document counting more than three times."""
+    return mixing.mix_sources(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+
+
+def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each document before and after lines found in three documents or more are
+    left to the last of them, with a digest of the text that stays."""
+    left = lines.without_shared_lines(_table(spark, tables_dir, "documents"), min_chars=20, min_docs=3)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -136,9 +136,11 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, seed_words: int = SEED_
     are repeats of each other; an id may be null; other columns are ignored.
     """
     texts = keyed_texts(docs)
-    seeds = stored(texts.select("key", "text").mapInArrow(
-        _seeds(min_words, seed_words), "seed long, span long, key long, begin int, windows int"))
-    found_again = seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed")
+    seeds = texts.select("key", "text").mapInArrow(
+        _seeds(min_words, seed_words), "seed long, span long, key long, begin int, windows int")
+    # Stored, so that the join below is between plain shuffles and Spark can split a hot seed.
+    found_again = stored(seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("n"))
+                         .where("n > 1").select("seed"))
     shared = stored(seeds.join(found_again, "seed"))
 
     spans = shared.groupBy("seed", "span").agg(
