@@ -23,7 +23,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Words that are left to the dynamic programme, give or take a document.
 GAP = 1 << 16
 #: Documents of one source and length that are ranked together.
-RANKED = 1024
+RANKED = 128
 
 
 def word_count(text: str) -> Column:

@@ -4,12 +4,23 @@ digests, so that results of two runs can be compared cheaply."""
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.llm import bpe
 from churnscope.llm import line_dedup as lines
 from churnscope.llm import mixing
 from churnscope.llm import substring_dedup as substrings
+from churnscope.llm import token_files
+from churnscope.session import work_dir
+
+
+def word_vocabulary() -> str:
+    """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,3 +46,23 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     left to the last of them, with a digest of the text that stays."""
     left = lines.without_shared_lines(_table(spark, tables_dir, "documents"), min_chars=20, min_docs=3)
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's ids in the word-level vocabulary and the text they decode to, as
+    digests."""
+    encoded = bpe.encode(_table(spark, tables_dir, "documents"), word_vocabulary())
+    return bpe.decode(encoded, word_vocabulary()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position, length and checksum of each document's ids, read back from the token files
+    that this writes into a new folder below the checkpoint folder."""
+    path = work_dir(spark, "tokens", uuid.uuid4().hex)
+    token_files.write_tokens(_table(spark, tables_dir, "documents"), word_vocabulary(), path, end_id=1)
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", F.expr("cast(octet_length(ids) div 4 as bigint)").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))

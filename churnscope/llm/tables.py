@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.session import work_dir
@@ -27,3 +27,14 @@ def row_key() -> Column:
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``key, doc_id, text`` of every row of ``docs``, whatever other columns it has."""
     return docs.select(row_key().alias("key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+
+def write_bytes(spark: SparkSession, data: bytes, name: str) -> str:
+    """Write a file below the shared checkpoint folder and return its path."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(work_dir(spark, "files", name))
+    out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+    return path.toString()
