@@ -25,12 +25,14 @@ from tokenizers import Tokenizer
 
 from churnscope.llm.lexicon import Lexicon, compile_lexicon
 from churnscope.llm.tables import write_bytes
-from churnscope.llm.words import Words, text_slices
+from churnscope.llm.words import Words, text_slices, word_counts
 
 #: Words in the lexicon; some 30 bytes of the file each. The longest it may hold, in bytes.
-LEXICON_WORDS, LEXICON_LENGTH = 1 << 18, 100
+LEXICON_WORDS, LEXICON_LENGTH = 1 << 19, 100
 #: Encoded rare words that a worker remembers.
 REMEMBERED = 1 << 18
+#: Rank of pairs that are never merged.
+NEVER = 1 << 30
 #: Ids decoded at once.
 DECODED = 1 << 19
 
@@ -47,6 +49,7 @@ class WordEncoder:
         library = Tokenizer.from_str(vocabulary)
         if [w for w, _ in library.pre_tokenizer.pre_tokenize_str("a b")] != ["a", "b"]:
             raise ValueError("the vocabulary joins text across white space")
+        self.library = library
         self.normalize = library.normalizer.normalize_str if library.normalizer else str
         self.split = library.pre_tokenizer.pre_tokenize_str
         self.ids, self.end = model["vocab"], model["end_of_word_suffix"] or ""
@@ -60,23 +63,37 @@ class WordEncoder:
         """Ids of one pre-split word: the earliest merge that applies comes first."""
         parts = [*word[:-1], word[-1] + self.end]
         rank = self.merges.get
-        while len(parts) > 1:
-            best = min(zip(parts, parts[1:]), key=lambda pair: rank(pair, 1 << 30))
+        while len(parts) > 500:  # join all pairs of the earliest merge at once
+            best = min(zip(parts, parts[1:]), key=lambda pair: rank(pair, NEVER))
             if best not in self.merges:
                 break
             joined, i = [], 0
             while i < len(parts):
-                if i + 1 < len(parts) and (parts[i], parts[i + 1]) == best:
-                    joined.append(parts[i] + parts[i + 1])
-                    i += 2
-                else:
-                    joined.append(parts[i])
-                    i += 1
+                both = i + 1 < len(parts) and (parts[i], parts[i + 1]) == best
+                joined.append(parts[i] + parts[i + 1] if both else parts[i])
+                i += 1 + both
             parts = joined
+        ranks = [rank(pair, NEVER) for pair in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < NEVER:
+            i = ranks.index(best)
+            parts[i] += parts.pop(i + 1)
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), NEVER)
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), NEVER)
         return [self.ids[p] for p in parts if p in self.ids]
 
+    def by_library(self, words: list[str]) -> list[list[int]]:
+        """Ids of many words without white space, by the library in one call."""
+        found = self.library.encode("\n".join(words), add_special_tokens=False)
+        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
+        at = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+        cuts, ids = np.searchsorted(at, starts).tolist(), found.ids
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def __call__(self, word: str) -> list[int]:
-        """Ids of text without white space."""
+        """Ids of a word without white space, merged here."""
         out = []
         for piece in self.special_pattern.split(word) if self.special_pattern else [word]:
             if piece in self.special:
@@ -98,10 +115,11 @@ def _lexicon(name: str) -> Lexicon:
 
 
 class TextEncoder:
-    """Encodes texts inside Spark tasks; ``frequent_words`` makes one. Small to send."""
+    """Encodes texts inside Spark tasks; ``frequent_words`` makes one. Small to send. With
+    ``by_library``, the ``tokenizers`` library encodes the words that the lexicon lacks."""
 
-    def __init__(self, vocabulary, lexicon: str):
-        self.vocabulary, self.lexicon, self.remembered = vocabulary, lexicon, {}
+    def __init__(self, vocabulary, lexicon: str, by_library: bool):
+        self.vocabulary, self.lexicon, self.by_library, self.remembered = vocabulary, lexicon, by_library, {}
 
     def slices(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """``begin, end, ids, counts`` of runs of rows: all their ids, and how many each has."""
@@ -109,15 +127,15 @@ class TextEncoder:
         for begin, end, data, offsets in text_slices(column):
             words = Words(data, offsets)
             rank = lexicon.ranks(data, words.starts, words.ends)
-            rare, text, lists = np.flatnonzero(rank < 0), data.tobytes(), []
-            for start, stop in zip(words.starts[rare].tolist(), words.ends[rare].tolist()):
-                word = text[start:stop]
-                ids = remembered.get(word)
-                if ids is None:
-                    if len(remembered) >= REMEMBERED:
-                        remembered.clear()
-                    ids = remembered[word] = tuple(encode(word.decode()))
-                lists.append(ids)
+            rare, text = np.flatnonzero(rank < 0), data.tobytes()
+            unseen = [text[a:b] for a, b in zip(words.starts[rare].tolist(), words.ends[rare].tolist())]
+            if len(remembered) > REMEMBERED:
+                remembered.clear()
+            new = [w for w in dict.fromkeys(unseen) if w not in remembered]
+            if new:
+                decoded = [w.decode() for w in new]
+                remembered.update(zip(new, encode.by_library(decoded) if self.by_library else map(encode, decoded)))
+            lists = [remembered[w] for w in unseen]
             table = np.r_[lexicon.outputs, np.fromiter(chain.from_iterable(lists), np.int32)]
             sizes = lexicon.begin[rank + 1] - lexicon.begin[rank]
             at = lexicon.begin[rank].astype(np.int64)
@@ -128,7 +146,8 @@ class TextEncoder:
             yield begin, end, ids, np.diff(done[words.first])
 
 
-def frequent_words(docs: DataFrame, vocabulary: str, size: int = LEXICON_WORDS) -> TextEncoder:
+def frequent_words(docs: DataFrame, vocabulary: str, size: int = LEXICON_WORDS,
+                   by_library: bool = False) -> TextEncoder:
     """An encoder for texts like those of ``docs``, with a lexicon of their ``size`` most
     frequent words. ``vocabulary`` is the path of a ``tokenizers`` JSON file. Which words the
     lexicon holds decides the speed only, never the ids."""
@@ -138,19 +157,17 @@ def frequent_words(docs: DataFrame, vocabulary: str, size: int = LEXICON_WORDS)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [_encoder(shared.value)(w) for w in batch.column("word").to_pylist()]
+            words = batch.column("word").to_pylist()
+            ids = _encoder(shared.value).by_library(words) if by_library else [*map(_encoder(shared.value), words)]
             yield pa.RecordBatch.from_pydict({"word": batch.column("word"), "ids": pa.array(ids, pa.list_(pa.int32()))})
 
-    counted = (docs.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
-               .where((F.col("word") != "") & (F.octet_length("word") <= LEXICON_LENGTH))
-               .groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-               .orderBy(F.desc("n"), "word").limit(size))
-    rows = (counted.select("word").repartition(spark.sparkContext.defaultParallelism)
+    frequent = word_counts(docs, LEXICON_LENGTH).orderBy(F.desc("n"), "word").limit(size)
+    rows = (frequent.select("word").repartition(spark.sparkContext.defaultParallelism)
             .mapInArrow(encode, "word string, ids array<int>").toArrow())
     lexicon = compile_lexicon([w.encode() for w in rows.column("word").to_pylist()], rows.column("ids").to_pylist())
     name = f"lexicon-{uuid.uuid4().hex}"
     spark.sparkContext.addFile(write_bytes(spark, lexicon, name))
-    return TextEncoder(shared, name)
+    return TextEncoder(shared, name, by_library)
 
 
 def encode(docs: DataFrame, vocabulary: str, encoder: TextEncoder | None = None) -> DataFrame:

@@ -40,20 +40,24 @@ def compile_lexicon(words: Sequence[bytes], outputs: Sequence[Sequence[int]]) ->
     size, base = [], np.zeros(len(known), np.int32)
     for last, edges in known:
         size.append(last + sum(size[to] for _, to in edges))
-    used, placed = bytearray(1 << 12), []
+    # States with many edges are placed first, each size from where its last one went; what
+    # they leave free is filled by smaller ones.
+    used, placed, sizes_at = bytearray(1 << 12), [], {}
     for number in sorted(range(len(known)), key=lambda s: -len(known[s][1])):
         last, edges = known[number]
         if not edges:
-            continue
-        at = used.find(0, edges[0][0])
-        while any(used[at - edges[0][0] + byte] for byte, _ in edges):
+            break
+        first = edges[0][0]
+        at = used.find(0, max(first, sizes_at.get(len(edges), 0)))
+        while any(used[at - first + byte] for byte, _ in edges):
             at = used.find(0, at + 1)
-        base[number], before = at - edges[0][0], int(last)
+        sizes_at[len(edges)] = at
+        base[number], before = at - first, int(last)
         for byte, to in edges:
-            used[base[number] + byte] = 1
-            placed.append((base[number] + byte, number, to, before))
+            used[at - first + byte] = 1
+            placed.append((at - first + byte, number, to, before))
             before += size[to]
-        if used.find(0, len(used) - 1024) - len(used) > -1024 or used[-1024:].count(1):
+        if at > len(used) - 1024:
             used.extend(bytes(len(used)))
     slots = np.array(placed, np.int32).reshape(-1, 4)
     edge = np.zeros((3, int(base.max(initial=0)) + 256), np.int32)

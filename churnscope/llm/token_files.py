@@ -97,7 +97,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int,
     ``end_id`` to each, and write the files into the new folder ``path``, through Spark's
     output committer. Null and empty texts are just their end id; rows without ``doc_id``
     come first; rows that share one stand together."""
-    encoder = encoder or frequent_words(docs, vocabulary)
+    encoder = encoder or frequent_words(docs, vocabulary, by_library=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before, waiting = TaskContext.get().partitionId(), 0, []

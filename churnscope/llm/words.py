@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Bytes of text handled at once. Work arrays take some 30 times as much memory.
 SLICE_BYTES = 1 << 20
@@ -92,8 +94,8 @@ def sequence_hashes(word_hashes: np.ndarray, starts: np.ndarray, ends: np.ndarra
     return span_hashes(word_hashes, _WORD_POWERS, starts, ends)
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """``begin, end, bytes, offsets`` of runs of rows holding about SLICE_BYTES of text
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """``begin, end, bytes, offsets`` of runs of rows holding about ``size`` bytes of text
     (one row at least, however long it is). A null counts as an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -103,7 +105,27 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     begin = 0
     while begin < len(column):
-        end = int(np.searchsorted(offsets, offsets[begin] + SLICE_BYTES, "right")) - 1
+        end = int(np.searchsorted(offsets, offsets[begin] + size, "right")) - 1
         end = min(max(end, begin + 1), len(column))
         yield begin, end, data[offsets[begin]:offsets[end]], offsets[begin:end + 1] - offsets[begin]
         begin = end
+
+
+def word_counts(docs: DataFrame, max_bytes: int) -> DataFrame:
+    """``word, n`` for every word of ``docs`` (``text``) of at most ``max_bytes`` bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column("text"), 4 * SLICE_BYTES):
+                words = Words(data, offsets)
+                _, at, counts = np.unique(words.hashes(), return_index=True, return_counts=True)
+                starts, sizes = words.starts[at], words.ends[at] - words.starts[at]
+                short = sizes <= max_bytes
+                starts, sizes, counts = starts[short], sizes[short], counts[short]
+                done = np.r_[0, np.cumsum(sizes)]
+                letters = data[np.repeat(starts - done[:-1], sizes) + np.arange(done[-1])]
+                yield pa.RecordBatch.from_pydict({
+                    "word": pa.StringArray.from_buffers(len(sizes), pa.py_buffer(done.astype(np.int32)),
+                                                        pa.py_buffer(letters)), "n": counts})
+
+    return (docs.select("text").mapInArrow(run, "word string, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")))

@@ -35,11 +35,11 @@ def texts():
                    "x" * 5000 + " " + "ab" * 900, "the the the", "ﬁ ẛ̣ ́ͅ"]
 
 
-@pytest.mark.parametrize("size", [50, 1 << 18])
-def test_equals_the_library(spark, size):
+@pytest.mark.parametrize("size, by_library", [(50, False), (50, True), (1 << 18, False)])
+def test_equals_the_library(spark, size, by_library):
     docs = spark.createDataFrame(list(enumerate(texts())), "doc_id long, text string").selectExpr("*", "'x' ids")
     library = Tokenizer.from_file(VOCABULARY)
-    rows = decode(encode(docs, VOCABULARY, frequent_words(docs, VOCABULARY, size)), VOCABULARY).collect()
+    rows = decode(encode(docs, VOCABULARY, frequent_words(docs, VOCABULARY, size, by_library)), VOCABULARY).collect()
     assert len(rows) == len(texts())
     for row in rows:
         ids = library.encode(texts()[row.doc_id] or "", add_special_tokens=False).ids
