@@ -49,7 +49,6 @@ class WordEncoder:
         library = Tokenizer.from_str(vocabulary)
         if [w for w, _ in library.pre_tokenizer.pre_tokenize_str("a b")] != ["a", "b"]:
             raise ValueError("the vocabulary joins text across white space")
-        self.library = library
         self.normalize = library.normalizer.normalize_str if library.normalizer else str
         self.split = library.pre_tokenizer.pre_tokenize_str
         self.ids, self.end = model["vocab"], model["end_of_word_suffix"] or ""
@@ -84,14 +83,6 @@ class WordEncoder:
                 ranks[i] = rank((parts[i], parts[i + 1]), NEVER)
         return [self.ids[p] for p in parts if p in self.ids]
 
-    def by_library(self, words: list[str]) -> list[list[int]]:
-        """Ids of many words without white space, by the library in one call."""
-        found = self.library.encode("\n".join(words), add_special_tokens=False)
-        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
-        at = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
-        cuts, ids = np.searchsorted(at, starts).tolist(), found.ids
-        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
-
     def __call__(self, word: str) -> list[int]:
         """Ids of a word without white space, merged here."""
         out = []
@@ -115,11 +106,10 @@ def _lexicon(name: str) -> Lexicon:
 
 
 class TextEncoder:
-    """Encodes texts inside Spark tasks; ``frequent_words`` makes one. Small to send. With
-    ``by_library``, the ``tokenizers`` library encodes the words that the lexicon lacks."""
+    """Encodes texts inside Spark tasks; ``frequent_words`` makes one. Small to send."""
 
-    def __init__(self, vocabulary, lexicon: str, by_library: bool):
-        self.vocabulary, self.lexicon, self.by_library, self.remembered = vocabulary, lexicon, by_library, {}
+    def __init__(self, vocabulary, lexicon: str):
+        self.vocabulary, self.lexicon, self.remembered = vocabulary, lexicon, {}
 
     def slices(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """``begin, end, ids, counts`` of runs of rows: all their ids, and how many each has."""
@@ -131,10 +121,9 @@ class TextEncoder:
             unseen = [text[a:b] for a, b in zip(words.starts[rare].tolist(), words.ends[rare].tolist())]
             if len(remembered) > REMEMBERED:
                 remembered.clear()
-            new = [w for w in dict.fromkeys(unseen) if w not in remembered]
-            if new:
-                decoded = [w.decode() for w in new]
-                remembered.update(zip(new, encode.by_library(decoded) if self.by_library else map(encode, decoded)))
+            for word in unseen:
+                if word not in remembered:
+                    remembered[word] = encode(word.decode())
             lists = [remembered[w] for w in unseen]
             table = np.r_[lexicon.outputs, np.fromiter(chain.from_iterable(lists), np.int32)]
             sizes = lexicon.begin[rank + 1] - lexicon.begin[rank]
@@ -146,8 +135,7 @@ class TextEncoder:
             yield begin, end, ids, np.diff(done[words.first])
 
 
-def frequent_words(docs: DataFrame, vocabulary: str, size: int = LEXICON_WORDS,
-                   by_library: bool = False) -> TextEncoder:
+def frequent_words(docs: DataFrame, vocabulary: str, size: int = LEXICON_WORDS) -> TextEncoder:
     """An encoder for texts like those of ``docs``, with a lexicon of their ``size`` most
     frequent words. ``vocabulary`` is the path of a ``tokenizers`` JSON file. Which words the
     lexicon holds decides the speed only, never the ids."""
@@ -157,8 +145,7 @@ def frequent_words(docs: DataFrame, vocabulary: str, size: int = LEXICON_WORDS,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch.column("word").to_pylist()
-            ids = _encoder(shared.value).by_library(words) if by_library else [*map(_encoder(shared.value), words)]
+            ids = [*map(_encoder(shared.value), batch.column("word").to_pylist())]
             yield pa.RecordBatch.from_pydict({"word": batch.column("word"), "ids": pa.array(ids, pa.list_(pa.int32()))})
 
     frequent = word_counts(docs, LEXICON_LENGTH).orderBy(F.desc("n"), "word").limit(size)
@@ -167,7 +154,7 @@ def frequent_words(docs: DataFrame, vocabulary: str, size: int = LEXICON_WORDS,
     lexicon = compile_lexicon([w.encode() for w in rows.column("word").to_pylist()], rows.column("ids").to_pylist())
     name = f"lexicon-{uuid.uuid4().hex}"
     spark.sparkContext.addFile(write_bytes(spark, lexicon, name))
-    return TextEncoder(shared, name, by_library)
+    return TextEncoder(shared, name)
 
 
 def encode(docs: DataFrame, vocabulary: str, encoder: TextEncoder | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.bpe import TextEncoder, frequent_words
+from churnscope.llm.library_encoding import library_encoder
 
 #: Ids after which a block ends with its document.
 BLOCK_IDS = 1 << 20
@@ -91,13 +91,13 @@ def unpack_block(packed: tuple) -> np.ndarray:
     return vocabulary[unpack_ids(control, data, count)]
 
 
-def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int,
-                 encoder: TextEncoder | None = None) -> None:
+def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int) -> None:
     """Encode every text of ``docs`` with the ``tokenizers`` file ``vocabulary``, append
     ``end_id`` to each, and write the files into the new folder ``path``, through Spark's
     output committer. Null and empty texts are just their end id; rows without ``doc_id``
     come first; rows that share one stand together."""
-    encoder = encoder or frequent_words(docs, vocabulary, by_library=True)
+    with open(vocabulary, encoding="utf-8") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before, waiting = TaskContext.get().partitionId(), 0, []
@@ -111,7 +111,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int,
 
         for batch in batches:
             names = batch.column("doc").to_numpy()
-            for begin, end, ids, counts in encoder.slices(batch.column("text")):
+            for begin, end, ids, counts in library_encoder(shared.value).slices(batch.column("text")):
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 waiting.append((names[begin:end], counts + 1, ids))
                 if sum(len(w[2]) for w in waiting) >= BLOCK_IDS:

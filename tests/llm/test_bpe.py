@@ -4,11 +4,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from churnscope.llm.bpe import decode, encode, frequent_words
 from churnscope.llm.lexicon import Lexicon, compile_lexicon
+from churnscope.llm.library_encoding import LibraryEncoder
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -35,11 +37,11 @@ def texts():
                    "x" * 5000 + " " + "ab" * 900, "the the the", "ﬁ ẛ̣ ́ͅ"]
 
 
-@pytest.mark.parametrize("size, by_library", [(50, False), (50, True), (1 << 18, False)])
-def test_equals_the_library(spark, size, by_library):
+@pytest.mark.parametrize("size", [50, 1 << 18])
+def test_equals_the_library(spark, size):
     docs = spark.createDataFrame(list(enumerate(texts())), "doc_id long, text string").selectExpr("*", "'x' ids")
     library = Tokenizer.from_file(VOCABULARY)
-    rows = decode(encode(docs, VOCABULARY, frequent_words(docs, VOCABULARY, size, by_library)), VOCABULARY).collect()
+    rows = decode(encode(docs, VOCABULARY, frequent_words(docs, VOCABULARY, size)), VOCABULARY).collect()
     assert len(rows) == len(texts())
     for row in rows:
         ids = library.encode(texts()[row.doc_id] or "", add_special_tokens=False).ids
@@ -50,3 +52,17 @@ def test_equals_the_library(spark, size, by_library):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert decode(encode(docs, VOCABULARY), VOCABULARY).collect() == []
+
+
+def test_words_met_before_are_encoded_alike(monkeypatch):
+    monkeypatch.setattr("churnscope.llm.library_encoding.PLACES", 64)
+    with open(VOCABULARY, encoding="utf-8") as file:
+        encoder = LibraryEncoder(file.read())
+    monkeypatch.setattr("churnscope.llm.words.SLICE_BYTES", 300)
+    library = Tokenizer.from_file(VOCABULARY)
+    for _ in range(2):
+        for begin, end, ids, counts in encoder.slices(pa.array(texts())):
+            cuts = np.cumsum([0, *counts])
+            for i in range(begin, end):
+                want = library.encode(texts()[i] or "", add_special_tokens=False).ids
+                assert ids[cuts[i - begin]:cuts[i - begin + 1]].tolist() == want
