@@ -1,10 +1,11 @@
 """Connected components of a pair graph, as DataFrame iterations.
 
-Labels start as each node's smallest neighbour (or itself) and shrink by two moves per
-round: take the smallest label among neighbours, then jump to the label's own label.
-The jump shortens long chains quickly. Each round's labels are checkpointed to the
-shared checkpoint folder, so lineage stays short and a lost executor recomputes one
-round, not the whole history. The loop stops when no label changes.
+Each round rewires the edges in two steps that keep the components. *Large star*: every
+node links its larger neighbours to the smallest node it knows. *Small star*: it links its
+smaller neighbours, and itself, to the smallest. The edges end as one star per component,
+around its smallest node, after a number of rounds that grows with the logarithm of the
+graph's size, whatever its shape. Each round's edges are checkpointed to the shared
+checkpoint folder, so lineage stays short and a lost executor recomputes one round.
 """
 
 from __future__ import annotations
@@ -12,35 +13,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.session import checkpoint_dir
+from churnscope.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 200) -> DataFrame:
+def _smallest_known(edges: DataFrame) -> DataFrame:
+    """``a, low``: each node ``a`` with the smallest of itself and its neighbours ``b``."""
+    return edges.groupBy("a").agg(F.min("b").alias("_b")).select("a", F.least("a", "_b").alias("low"))
+
+
+def _star_round(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    large = (both.join(_smallest_known(both), "a").where("b > a")
+             .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+    # Every edge now leads from a node to a smaller one.
+    low = _smallest_known(large)
+    small = (large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+             .unionByName(low.select("a", F.col("low").alias("b"))))
+    return small.where("a != b").distinct()
+
+
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """``node, component`` for every node on an edge; ``component`` is the smallest node
-    id of its connected component."""
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    e = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    e = e.checkpoint()
-    labels = (e.groupBy("a").agg(F.min("b").alias("_m"))
-              .select(F.col("a").alias("node"), F.least("a", "_m").alias("label"))
-              .checkpoint())
-    for _ in range(max_rounds):
-        proposed = (e.join(labels.select(F.col("node").alias("b"), F.col("label").alias("_lb")), "b")
-                    .groupBy("a").agg(F.min("_lb").alias("_m")))
-        spread = (labels.join(proposed.withColumnRenamed("a", "node"), "node", "left")
-                  .select("node", F.least("label", F.coalesce("_m", "label")).alias("label")))
-        jumped = (spread.join(spread.select(F.col("node").alias("label"),
-                                            F.col("label").alias("_l2")), "label", "left")
-                  .select("node", F.coalesce("_l2", "label").alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+    id of its connected component. Edges with a null end are left out."""
+    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
+    nodes = cut_lineage(e.select("a").union(e.select("b")).distinct())
+    e = e.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    seen = None
+    while True:
+        e = cut_lineage(e)
+        now = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == seen:
+            break
+        seen, e = now, _star_round(e)
+    return (nodes.join(e.withColumnRenamed("b", "component"), "a", "left")
+            .select(F.col("a").alias("node"), F.coalesce("component", "a").alias("component")))
 
 
 def duplicate_account_clusters(pairs: DataFrame) -> DataFrame:
