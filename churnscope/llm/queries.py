@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm import bpe
+from churnscope.llm import bpe, jaccard_join
 from churnscope.llm import line_dedup as lines
 from churnscope.llm import mixing
 from churnscope.llm import substring_dedup as substrings
@@ -66,3 +66,9 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.read_tokens(spark, path).select(
         "doc_id", "start", F.expr("cast(octet_length(ids) div 4 as bigint)").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def jaccard_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by an overlap of 85 % or more of their 4-word shingles."""
+    return jaccard_join.near_duplicates(_table(spark, tables_dir, "documents"), shingle=4, percent=85).select(
+        "doc_id", "n_shingles", "component_id")
