@@ -9,8 +9,9 @@ candidates. A pair is a candidate when it shares as many prefix tokens as the sm
 of the two.
 
 Groups of copies never meet pair by pair. Equal sets are one node. Then every node is
-checked against one *leader*, the node of its tokens' lists that it shares most with; this
-joins large groups of near copies into components. What is left are pairs between different
+checked against one *leader*: of the nodes that hold a token, the one with the fewest tokens
+of its own, which in a group of near copies is the text that the others were made from. This
+joins large groups into components. What is left are pairs between different
 components, and all of these candidates are checked, so that no link is lost.
 """
 
@@ -99,10 +100,21 @@ def _prefixes(shingle: int, percent: int, held_by) -> Callable:
         sizes = [*map(len, tokens)]
         return pa.RecordBatch.from_pydict({
             "token": np.concatenate(tokens).view(np.int64), "node": np.repeat(np.array(node, np.int64), sizes),
+            "place": np.concatenate([np.arange(size, dtype=np.int32) for size in sizes]),
             "n": np.repeat(np.array(n, np.int32), sizes), "shared": np.repeat(np.array(shared, np.int32), sizes)})
     return run
 
 
+def _tokens(shingle: int) -> Callable:
+    """All texts' shingles, a few hundred texts at a time."""
+    def run(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for start in range(0, batch.num_rows, 500):
+            found = [items for _, items in shingle_sets(batch.column("text").slice(start, 500), shingle)]
+            if found:
+                yield np.concatenate(found)
+    return run
+
+
 def _linked(shingle: int, percent: int) -> Callable:
     """Each leader's text comes before the texts to compare with it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,10 +146,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     texts = keyed_texts(docs)
     sets = stored(texts.mapInArrow(_sets(shingle), "key long, doc_id long, n long, node long"))
     held_by = docs.sparkSession.sparkContext.broadcast(np.minimum(hashed_counts(
-        texts.select("text"), lambda batch: (s for _, s in shingle_sets(batch.column("text"), shingle)),
-        COUNTERS), (1 << 31) - 1).astype(np.int32))
+        texts.select("text"), _tokens(shingle), COUNTERS), (1 << 31) - 1).astype(np.int32))
     tokens = texts.select("text").mapInArrow(
-        _prefixes(shingle, percent, held_by), "token long, node long, n int, shared int")
+        _prefixes(shingle, percent, held_by), "token long, node long, place int, n int, shared int")
     # Stored, so that the join is between plain shuffles and Spark can split a hot token.
     held_twice = stored(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("token"))
     tokens = stored(tokens.join(held_twice, "token").distinct())
@@ -155,14 +166,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
                       .select("leader", "node", "text").mapInArrow(_linked(shingle, percent), "a long, b long"))
 
     def candidates(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
+        """Pairs that share enough tokens. A pair needs an overlap of ``least`` for its two
+        sizes, so it must share them in even shorter prefixes than those at hand."""
         near = f"100 * least(l.n, r.n) >= {percent} * greatest(l.n, r.n)"
-        return (left.alias("l").join(right.alias("r"), F.expr(f"l.token = r.token and {near} and {condition}"))
+        least = f"({percent} * (l.n + r.n) + {99 + percent}) div {100 + percent}"
+        early = " and ".join(f"{x}.place < {x}.n - {least} + least(l.shared, r.shared)" for x in "lr")
+        return (left.alias("l").join(right.alias("r"), F.expr(f"l.token = r.token and {near} and {early} and {condition}"))
                 .groupBy(F.col("l.node").alias("leader"), F.col("r.node").alias("node"))
                 .agg(F.count(F.lit(1)).alias("common"), F.min(F.least("l.shared", "r.shared")).alias("asked"))
                 .where("common >= asked"))
 
-    leaders = stored(tokens.groupBy("token").agg(F.min(F.struct("node", "n", "shared")).alias("first"))
-                     .select("token", "first.*"))
+    prefix = F.expr(f"first(n) - ceil({percent} * first(n) / 100) + first(shared)")
+    alone = stored(tokens.groupBy("node").agg((prefix - F.count(F.lit(1))).alias("alone")))
+    leaders = stored(tokens.join(alone, "node").groupBy("token")
+                     .agg(F.min(F.struct("alone", "node", "place", "n", "shared")).alias("first"))
+                     .select("token", "first.node", "first.place", "first.n", "first.shared"))
     led = (candidates(leaders, tokens, "l.node != r.node")
            .groupBy("node").agg(F.max_by("leader", F.struct("common", "leader")).alias("leader")))
     links = checked(led.select("leader", "node"))
