@@ -10,11 +10,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm import bpe, jaccard_join
+from churnscope.llm import bpe, html_text, jaccard_join
 from churnscope.llm import line_dedup as lines
-from churnscope.llm import mixing
+from churnscope.llm import mixing, quality
 from churnscope.llm import substring_dedup as substrings
-from churnscope.llm import token_files
+from churnscope.llm import token_files, toxicity, vector_search
 from churnscope.session import work_dir
 
 
@@ -72,3 +72,32 @@ def jaccard_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by an overlap of 85 % or more of their 4-word shingles."""
     return jaccard_join.near_duplicates(_table(spark, tables_dir, "documents"), shingle=4, percent=85).select(
         "doc_id", "n_shingles", "component_id")
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(_table(spark, tables_dir, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all others."""
+    return vector_search.search(_table(spark, tables_dir, "embeddings"), every=20, k=20)
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures and verdict of each document, trusting documents labelled as good."""
+    docs = _table(spark, tables_dir, "documents")
+    good = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    return quality.assess(docs, docs.select("doc_id", "text").join(good, "doc_id", "left_semi"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen no label of the fifth of documents
+    marked as held out."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit(docs, labels.where(~held_out))
+    return toxicity.score(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
