@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.llm.counters import hashed_counts
-from churnscope.llm.tables import keyed_texts, stored
+from churnscope.llm.tables import keyed_texts, row_key, stored
 from churnscope.llm.words import Words, mix, sequence_hashes, text_slices
 from churnscope.operators.clusters import connected_components
 
@@ -138,8 +138,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     """Components of documents whose sets of ``shingle``-word sequences have a Jaccard
     similarity of ``percent`` % or more, words taken in lower-case ASCII.
 
-    Returns ``key, doc_id, n_shingles, component_id`` per row of ``docs``, ``component_id``
-    being the smallest ``doc_id`` that links lead to. A text with fewer words is one shingle;
+    Returns ``key, doc_id, n_shingles, component_id, component`` per row of ``docs``,
+    ``component_id`` being the smallest ``doc_id`` that links lead to, and ``component`` a number
+    that only the component's rows have. A text with fewer words is one shingle;
     one without words, or null, has none and links with nothing. Rows without an id are
     linked like others, and have no say in ``component_id`` unless no row of it has one.
     """
@@ -199,4 +200,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     return (members.join(smallest, "part", "left")
             .select("key", "doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("part").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-                    .alias("component_id")))
+                    .alias("component_id"), F.col("part").alias("component")))
+
+
+def one_of_each(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` with only one of each component of near duplicates, the one with
+    the smallest ``doc_id`` (if any has one). Texts without words all stay, but for copies
+    of whole rows."""
+    found = near_duplicates(docs, **options)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    stay = (found.where("component is not null").groupBy("component").agg(F.min_by("key", order).alias("_key"))
+            .select("_key").unionByName(found.where("component is null").select(F.col("key").alias("_key")).distinct()))
+    return docs.withColumn("_key", row_key()).join(stay, "_key").dropDuplicates(["_key"]).select(docs.columns)

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.llm.tables import keyed_texts, stored
+from churnscope.llm.tables import keyed_texts, row_key, stored
 
 _SPACE = b" \t\n\v\f\r"
 _NO_ID = -(1 << 63)
@@ -131,23 +131,29 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
 
 def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, n_lines, n_dropped = [], [], []
-        for text, keep in zip(batch.column("text"), batch.column("keep")):
-            lines = (text.as_py() or "").split("\n")
-            n_lines.append(len(lines))
-            if keep.is_valid:
-                bits = np.unpackbits(np.frombuffer(zlib.decompress(keep.as_py()), np.uint8))
-                lines = [line for line, bit in zip_longest(lines, bits[:len(lines)], fillvalue=1) if bit]
-            n_dropped.append(n_lines[-1] - len(lines))
-            texts.append("\n".join(lines))
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id"), "n_lines": pa.array(n_lines, pa.int64()),
-            "n_dropped": pa.array(n_dropped, pa.int64()), "text": pa.array(texts, pa.string())})
+        for start in range(0, batch.num_rows, 500):
+            part = batch.slice(start, 500)
+            texts, n_lines, n_dropped = [], [], []
+            for text, keep in zip(part.column("text"), part.column("_keep")):
+                lines = (text.as_py() or "").split("\n")
+                n_lines.append(len(lines))
+                if keep.is_valid:
+                    bits = np.unpackbits(np.frombuffer(zlib.decompress(keep.as_py()), np.uint8))
+                    lines = [line for line, bit in zip_longest(lines, bits[:len(lines)], fillvalue=1) if bit]
+                n_dropped.append(n_lines[-1] - len(lines))
+                texts.append("\n".join(lines))
+            found = dict(zip(part.schema.names, part.columns)) | {
+                "text": pa.array(texts, pa.string()), "n_lines": pa.array(n_lines, pa.int64()),
+                "n_dropped": pa.array(n_dropped, pa.int64())}
+            del found["_keep"]
+            yield pa.RecordBatch.from_pydict(found)
 
 
 def without_shared_lines(docs: DataFrame, **options) -> DataFrame:
-    """``doc_id, n_lines, n_dropped, text`` per row of ``docs``: the line count before, and
-    the text that the bitmaps of ``line_keep_bitmaps`` leave."""
-    return (keyed_texts(docs).join(line_keep_bitmaps(docs, **options).hint("shuffle_hash"), "key", "left")
-            .select("doc_id", "text", "keep")
-            .mapInArrow(_apply, "doc_id long, n_lines long, n_dropped long, text string"))
+    """``docs`` with the text that the bitmaps of ``line_keep_bitmaps`` leave, and the columns
+    ``n_lines`` (before) and ``n_dropped``, which replace any of these names."""
+    rest = docs.drop("n_lines", "n_dropped")
+    keep = line_keep_bitmaps(docs, **options).select(F.col("key").alias("_key"), F.col("keep").alias("_keep"))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
+    return (rest.withColumn("_key", row_key()).join(keep.hint("shuffle_hash"), "_key", "left").drop("_key")
+            .mapInArrow(_apply, f"{schema}, n_lines long, n_dropped long"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm import bpe, html_text, jaccard_join
@@ -44,7 +44,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of each document before and after lines found in three documents or more are
     left to the last of them, with a digest of the text that stays."""
-    left = lines.without_shared_lines(_table(spark, tables_dir, "documents"), min_chars=20, min_docs=3)
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    left = lines.without_shared_lines(docs, min_chars=20, min_docs=3)
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
@@ -92,12 +93,19 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.assess(docs, docs.select("doc_id", "text").join(good, "doc_id", "left_semi"))
 
 
+def _held_out() -> Column:
+    """Marks a fifth of the ids, whose labels no model sees."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.Model:
+    """The toxicity model learnt from the labels of ``docs`` that aren't held out."""
+    return toxicity.fit(docs, _table(spark, tables_dir, "labels").where(~_held_out()))
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's toxicity, by a model that has seen no label of the fifth of documents
-    marked as held out."""
-    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = toxicity.fit(docs, labels.where(~held_out))
-    return toxicity.score(docs.select("doc_id", "text"), model).select(
-        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+    """Each document's toxicity, by a model that has seen no label of those held out."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return toxicity.score(docs, toxicity_model(spark, docs, tables_dir)).select(
+        "doc_id", _held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from churnscope.llm.words import Words, mix, text_slices
 
 FEATURES = 1 << 20
+#: Bytes of the beginnings of words that count as words of their own, for inflected forms.
+BEGINNINGS = (4, 6)
 _BETA = 1.0
 
 #: Upper case to lower case, and everything that is neither letter nor digit to a space.
@@ -34,8 +36,8 @@ class Model(NamedTuple):
 
 
 def text_features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """``begin, end, text, feature`` for runs of rows: the words, pairs of neighbours and
-    pairs around one word of each text, as hashed numbers. Letters in decorated words such
+    """``begin, end, text, feature`` for runs of rows: the words, their beginnings, pairs of
+    neighbours and pairs around one word of each text, as hashed numbers. Letters in decorated words such
     as ``(wo-rd)`` count as words of their own."""
     for begin, end, data, offsets in text_slices(column):
         words = Words(_LETTERS[data], offsets)
@@ -45,6 +47,10 @@ def text_features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.n
             same = text[gap:] == text[:-gap]
             texts.append(text[gap:][same])
             found.append(mix(hashes[:-gap][same] * np.uint64(2 * gap + 1) + hashes[gap:][same]))
+        for size in BEGINNINGS:
+            longer, begins = words.beginnings(size)
+            texts.append(text[longer])
+            found.append(begins + np.uint64(size))
         yield begin, end, np.concatenate(texts), (np.concatenate(found) & np.uint64(FEATURES - 1)).astype(np.int64)
 
 
@@ -69,8 +75,8 @@ def fit_ftrl(examples: list[tuple[np.ndarray, int]], passes: int, rate: float, l
     return Model(learned, weights(learned), bias)
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, passes: int = 4, rate: float = 0.3,
-        l1: float = 2.0, l2: float = 1.0) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, passes: int = 8, rate: float = 1.0,
+        l1: float = 3.0, l2: float = 1.0) -> Model:
     """Learn ``labels.toxic`` (0 or 1, by ``doc_id``) from the texts of ``docs``.
 
     At most ``max_rows`` labelled ids are used, those with the smallest hashes; their features
@@ -95,7 +101,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, passes: int =
             .join(F.broadcast(sample.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic")), "doc_id")
             .select("doc_id", "toxic", "text").mapInArrow(features, "doc_id long, toxic int, features binary")
             .orderBy(F.xxhash64("doc_id"), "features").collect())
-    return fit_ftrl([(np.frombuffer(r.features, "<i4").astype(np.int64), r.toxic) for r in rows], passes, rate, l1, l2)
+    return fit_ftrl([(np.frombuffer(r.features, "<i4"), r.toxic) for r in rows], passes, rate, l1, l2)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

@@ -84,6 +84,12 @@ class Words:
     def hashes(self) -> np.ndarray:
         return span_hashes(_BYTE_VALUES[self.data], _BYTE_POWERS, self.starts, self.ends)
 
+    def beginnings(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words longer than ``size`` bytes, and the hashes of their first ``size``."""
+        longer = np.flatnonzero(self.ends - self.starts > size)
+        starts = self.starts[longer]
+        return longer, span_hashes(_BYTE_VALUES[self.data], _BYTE_POWERS, starts, starts + size)
+
     def text_of(self) -> np.ndarray:
         """Number of the text that each word stands in."""
         return np.repeat(np.arange(len(self.counts)), self.counts)

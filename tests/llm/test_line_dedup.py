@@ -31,7 +31,9 @@ def brute_force(rows, min_chars=20, min_docs=3):
 
 
 def run(spark, rows, **kw):
-    return sorted(map(tuple, without_shared_lines(spark.createDataFrame(rows, SCHEMA), **kw).collect()), key=repr)
+    left = without_shared_lines(spark.createDataFrame(rows, SCHEMA), **kw)
+    assert left.columns == ["doc_id", "text", "line", "n_lines", "n_dropped"]
+    return sorted(((r.doc_id, r.n_lines, r.n_dropped, r.text) for r in left.collect()), key=repr)
 
 
 @pytest.mark.parametrize("partitions", ["3", "40"])
