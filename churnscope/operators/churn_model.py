@@ -1,9 +1,9 @@
 """Churn-risk model: per-account features from usage, support and billing history,
 a logistic regression trained with Spark ML, and a churn probability for every account.
 
-Features never look past the account's cut-off: its churn time for churned accounts,
-the report instant otherwise. ``churned_at`` and ``is_active`` are used only for the
-label and the cut-off, never as features.
+Rows from after an account's churn, or after the report instant, are left out; otherwise
+``churned_at`` serves as the label only. Ages and recent periods count back from the
+account's last day of use, which is known for every account that is to be scored.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from churnscope.operators.subscriptions import latest_subscription_per_customer
 
 FEATURES = (
     "tenure_days", "usage_days", "usage_sessions", "usage_per_tenure_day",
-    "sessions_last_30d", "sessions_prev_60d", "usage_recency_days",
+    "sessions_last_30d", "sessions_prev_60d",
     "tickets", "tickets_last_30d", "urgent_tickets",
     "paid_invoices", "paid_total", "failed_invoices",
     "list_price", "subscriptions",
@@ -37,22 +37,24 @@ def churn_features(customers: DataFrame, subscriptions: DataFrame, plans: DataFr
         F.col("churned_at").isNotNull().cast("double").alias("label"),
         F.coalesce("churned_at", utc_instant(as_datetime(as_of))).alias("_cut"),
         "created_at")
-    cut_day = utc_date(F.col("_cut"))
-    usage = (engagement.join(cut.select("customer_id", "_cut"), "customer_id")
-             .where(F.col("date") < utc_date(F.col("_cut")))
-             .withColumn("_age", F.datediff(utc_date(F.col("_cut")), F.col("date")))
+    used = (engagement.join(cut.select("customer_id", "_cut"), "customer_id")
+            .where(F.col("date") < utc_date(F.col("_cut"))))
+    last_use = used.groupBy("customer_id").agg(F.max("date").alias("_last"))
+    cut = (cut.join(last_use, "customer_id", "left")
+           .withColumn("_last", F.coalesce("_last", utc_date(F.col("created_at")))))
+    usage = (used.join(last_use, "customer_id")
+             .withColumn("_age", F.datediff(F.col("_last"), F.col("date")))
              .groupBy("customer_id")
              .agg(F.count_distinct("date").alias("usage_days"),
                   F.sum("sessions").alias("usage_sessions"),
                   F.sum(F.when(F.col("_age") <= 30, F.col("sessions"))).alias("sessions_last_30d"),
                   F.sum(F.when((F.col("_age") > 30) & (F.col("_age") <= 90), F.col("sessions")))
-                  .alias("sessions_prev_60d"),
-                  F.min("_age").alias("usage_recency_days")))
-    support = (tickets.join(cut.select("customer_id", "_cut"), "customer_id")
+                  .alias("sessions_prev_60d")))
+    support = (tickets.join(cut.select("customer_id", "_cut", "_last"), "customer_id")
                .where(F.col("created_at") < F.col("_cut"))
                .groupBy("customer_id")
                .agg(F.count(F.lit(1)).alias("tickets"),
-                    F.count_if(F.col("created_at") >= F.col("_cut") - F.expr("INTERVAL 30 DAYS"))
+                    F.count_if(utc_date(F.col("created_at")) >= F.date_sub("_last", 30))
                     .alias("tickets_last_30d"),
                     F.count_if(F.col("priority").isin("high", "urgent")).alias("urgent_tickets")))
     billing = (invoices.dropDuplicates(["invoice_id"])
@@ -71,13 +73,11 @@ def churn_features(customers: DataFrame, subscriptions: DataFrame, plans: DataFr
     out = (cut.join(usage, "customer_id", "left").join(support, "customer_id", "left")
            .join(billing, "customer_id", "left").join(plan_price, "customer_id", "left")
            .join(sub_n, "customer_id", "left")
-           .withColumn("tenure_days", F.greatest(F.datediff(cut_day, utc_date(F.col("created_at"))),
+           .withColumn("tenure_days", F.greatest(F.datediff(F.col("_last"), utc_date(F.col("created_at"))),
                                                  F.lit(0))))
     out = out.withColumn("usage_per_tenure_day",
                          F.coalesce(F.col("usage_sessions"), F.lit(0))
                          / (F.col("tenure_days") + F.lit(1)))
-    out = out.withColumn("usage_recency_days",
-                         F.coalesce(F.col("usage_recency_days"), F.col("tenure_days")))
     return out.select("customer_id", "label",
                       *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
 

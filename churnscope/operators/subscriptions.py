@@ -64,20 +64,23 @@ def subscription_versions(subscriptions: DataFrame, changes: DataFrame) -> DataF
     return snap.unionByName(feed)
 
 
-def apply_subscription_changes(subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
-    """The subscriptions table after merging the change feed.
-
-    The last version by (time, snapshot before change, change_id) decides; a final
-    ``delete`` removes the subscription. Changes older than the snapshot lose to it.
-    Taking a ``max`` is unaffected by redelivered copies, so no separate de-duplication
-    pass is needed, and re-applying the same feed to the result changes nothing.
-    """
-    versions = subscription_versions(subscriptions, changes)
+def last_versions(versions: DataFrame) -> DataFrame:
+    """The last of each subscription's ``versions`` by (time, snapshot before change,
+    change_id), with the same columns. Deletions stay, so that older changes which arrive
+    later find them. Repeated versions make no difference."""
     last = F.max(F.struct("time", "_kind", "change_id", "op", *ROW_COLUMNS)).alias("_l")
-    return (versions.groupBy("subscription_id").agg(last)
-            .where(F.col("_l.op") != "delete")
-            .select("subscription_id", *[F.col(f"_l.{c}").alias(c) for c in ROW_COLUMNS],
-                    F.col("_l.time").alias("updated_at")))
+    return versions.groupBy("subscription_id").agg(last).select("subscription_id", "_l.*")
+
+
+def current_subscriptions(last: DataFrame) -> DataFrame:
+    """The subscriptions table that ``last_versions`` describe: those not deleted."""
+    return last.where("op != 'delete'").select("subscription_id", *ROW_COLUMNS, F.col("time").alias("updated_at"))
+
+
+def apply_subscription_changes(subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
+    """The subscriptions table after merging the change feed; changes older than the
+    snapshot lose to it."""
+    return current_subscriptions(last_versions(subscription_versions(subscriptions, changes)))
 
 
 HISTORY_COLUMNS = ("subscription_id", "version_no", "op", "valid_from", "valid_to",
@@ -125,18 +128,20 @@ def subscription_version_history(subscriptions: DataFrame, changes: DataFrame) -
     return history_view(version_history(subscription_versions(subscriptions, changes)))
 
 
-def extend_version_history(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """A stored history (as returned by ``version_history``) extended with later changes.
+def extend_version_history(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """A stored history (as returned by ``version_history``) extended with those of
+    ``versions`` that it lacks.
 
-    Only subscriptions touched by ``changes`` are renumbered; the others pass through.
+    Only subscriptions with new versions are renumbered; the others pass through.
     """
-    touched = changes.select("subscription_id").distinct()
+    h, v = history.alias("h"), versions.alias("v")
+    same = F.expr("h.subscription_id = v.subscription_id and h.time <=> v.time and h._kind = v._kind "
+                  "and h.change_id <=> v.change_id")
+    new = v.join(h, same, "left_anti")
+    touched = new.select("subscription_id").distinct()
     keep = history.join(touched, "subscription_id", "left_anti")
-    old = history.join(touched, "subscription_id", "left_semi").select(
-        "subscription_id", "op", "time", "_kind", "change_id", *ROW_COLUMNS)
-    feed = changes.select("subscription_id", "op", F.col("changed_at").alias("time"),
-                          F.lit(1).alias("_kind"), "change_id", *ROW_COLUMNS)
-    redone = version_history(old.unionByName(feed))
+    old = history.join(touched, "subscription_id", "left_semi").select(versions.columns)
+    redone = version_history(old.unionByName(new))
     return keep.unionByName(redone.select(*keep.columns))
 
 

@@ -2,10 +2,10 @@
 merging the subscription change feed, exporting the analysis dataset, and the three
 report runs.
 
-Every job writes below a folder that depends only on its inputs, inside the shared
-checkpoint folder of the session (``spark.checkpoint.dir``) unless ``out_dir`` is
-given. Each output is committed as a whole; a rerun after a stop skips what is already
-committed and redoes only the rest.
+Every job writes below a folder of its own for each tables folder, inside the shared
+checkpoint folder of the session (``spark.checkpoint.dir``), unless ``out_dir`` is given.
+Each output is committed as a whole together with a key of its input files: a rerun after a
+stop skips what these inputs have given already, and changed inputs are worked through anew.
 """
 
 from __future__ import annotations
@@ -50,6 +50,11 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return run_key(*sorted(parts))
 
 
+def inputs_key(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """Identity of the contents of several tables."""
+    return run_key(*(input_fingerprint(spark, table_path(tables_dir, name)) for name in names))
+
+
 def _out(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None, *extra: str) -> str:
     if out_dir:
         return out_dir.rstrip("/")
@@ -71,7 +76,7 @@ def load_account_tables(spark: SparkSession, tables_dir: str, out_dir: str | Non
         df = read_table(spark, tables_dir, name)
         key = SCHEMAS[name].fields[0].name
         target = f"{out}/{name}"
-        store.write_once(df.dropDuplicates([key]), target)
+        store.write_once(df.dropDuplicates([key]), target, inputs_key(spark, tables_dir, name))
         read = df.count()
         written = spark.read.parquet(target).count()
         rows.append((name, read, written, read - written))
@@ -86,7 +91,8 @@ def ingest_activity_logs(spark: SparkSession, tables_dir: str, out_dir: str | No
     use_utc(spark)
     out = _out(spark, "activity_ingest", tables_dir, out_dir)
     target, quarantine = f"{out}/activity", f"{out}/quarantine"
-    if not store.is_committed(spark, target) or not store.is_committed(spark, quarantine):
+    inputs = inputs_key(spark, tables_dir, "user_activity_logs")
+    if not all(store.is_committed(spark, path, inputs) for path in (target, quarantine)):
         # Both outputs come from one parse. What is kept between the two writes is the
         # typed columns, plus the raw text only of documents that did not parse.
         parsed = (act.parse_documents(read_activity(spark, tables_dir))
@@ -96,6 +102,8 @@ def ingest_activity_logs(spark: SparkSession, tables_dir: str, out_dir: str | No
         try:
             store.write_parquet(act.typed_rows(parsed), target)
             store.write_parquet(act.unusable_rows(parsed.where(~F.col("is_object"))), quarantine)
+            store.mark_inputs(spark, target, inputs)
+            store.mark_inputs(spark, quarantine, inputs)
         finally:
             parsed.unpersist()
     return spark.read.parquet(target)
@@ -103,24 +111,24 @@ def ingest_activity_logs(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def merge_subscription_changes(spark: SparkSession, snapshot: DataFrame, changes: DataFrame,
                                target: str, batch_id: str) -> DataFrame:
-    """Merge one batch of the change feed into the stored subscriptions table at
-    ``target`` and return the new table.
+    """Merge a snapshot and one batch of the change feed into the stored subscriptions at
+    ``target`` and return the current table.
 
-    Each merge is committed as a new folder ``<seq>-<batch_id>``; the table is the
-    last committed folder (the snapshot before the first merge). A batch already
-    committed is not applied again, and an interrupted merge leaves no committed
-    folder, so a rerun redoes it from the previous table.
+    Each merge is committed as a new folder ``<seq>-<batch_id>`` with the last version of
+    every subscription, deletions included, so that changes may arrive in any order and more
+    than once. A batch already committed is not applied again, and an interrupted merge
+    leaves no committed folder, so a rerun redoes it from the previous one.
     """
     committed = [d for d in store.list_dirs(spark, target)
                  if store.is_committed(spark, f"{target}/{d}")]
-    for d in committed:
-        if d.split("-", 1)[1] == batch_id:
-            return spark.read.parquet(f"{target}/{committed[-1]}")
-    base = spark.read.parquet(f"{target}/{committed[-1]}") if committed else snapshot
-    merged = subs_ops.apply_subscription_changes(base, changes)
+    if any(d.split("-", 1)[1] == batch_id for d in committed):
+        return subs_ops.current_subscriptions(spark.read.parquet(f"{target}/{committed[-1]}"))
+    versions = subs_ops.subscription_versions(snapshot, changes)
+    if committed:
+        versions = versions.unionByName(spark.read.parquet(f"{target}/{committed[-1]}"))
     folder = f"{target}/{len(committed) + 1:06d}-{batch_id}"
-    store.write_parquet(merged, folder)
-    return spark.read.parquet(folder)
+    store.write_parquet(subs_ops.last_versions(versions), folder)
+    return subs_ops.current_subscriptions(spark.read.parquet(folder))
 
 
 def apply_subscription_changes(spark: SparkSession, tables_dir: str,
@@ -129,7 +137,7 @@ def apply_subscription_changes(spark: SparkSession, tables_dir: str,
     use_utc(spark)
     t = Tables(spark, tables_dir)
     target = _out(spark, "subscriptions_current", tables_dir, out_dir)
-    batch = input_fingerprint(spark, table_path(tables_dir, "subscription_changes"))
+    batch = inputs_key(spark, tables_dir, "subscriptions", "subscription_changes")
     return merge_subscription_changes(spark, t.subscriptions, t.subscription_changes,
                                       target, batch)
 
@@ -137,15 +145,17 @@ def apply_subscription_changes(spark: SparkSession, tables_dir: str,
 def update_version_history(spark: SparkSession, snapshot: DataFrame, changes: DataFrame,
                            target: str, batch_id: str) -> DataFrame:
     """Write the subscription version table at ``target``, extending the last committed
-    one with ``changes`` (a batch is applied once), and return the full history."""
+    one with the versions of ``snapshot`` and ``changes`` that it lacks (a batch is applied
+    once), and return the full history."""
     committed = [d for d in store.list_dirs(spark, target)
                  if store.is_committed(spark, f"{target}/{d}")]
     if not any(d.split("-", 1)[1] == batch_id for d in committed):
+        versions = subs_ops.subscription_versions(snapshot, changes)
         if committed:
             stored = spark.read.parquet(f"{target}/{committed[-1]}")
-            history = subs_ops.extend_version_history(stored, changes)
+            history = subs_ops.extend_version_history(stored, versions)
         else:
-            history = subs_ops.version_history(subs_ops.subscription_versions(snapshot, changes))
+            history = subs_ops.version_history(versions)
         store.write_parquet(history, f"{target}/{len(committed) + 1:06d}-{batch_id}")
         committed = [d for d in store.list_dirs(spark, target)
                      if store.is_committed(spark, f"{target}/{d}")]
@@ -159,7 +169,7 @@ def subscription_version_history(spark: SparkSession, tables_dir: str,
     use_utc(spark)
     t = Tables(spark, tables_dir)
     target = _out(spark, "subscription_versions", tables_dir, out_dir)
-    batch = input_fingerprint(spark, table_path(tables_dir, "subscription_changes"))
+    batch = inputs_key(spark, tables_dir, "subscriptions", "subscription_changes")
     history = update_version_history(spark, t.subscriptions, t.subscription_changes,
                                      target, batch)
     return subs_ops.history_view(history)
@@ -178,21 +188,21 @@ def export_analysis_dataset(spark: SparkSession, tables_dir: str,
 
 def _run_reports(spark: SparkSession, out: str,
                  steps: list[tuple[str, Callable[[], DataFrame]]],
-                 keep_going: bool) -> DataFrame:
+                 inputs: str, keep_going: bool) -> DataFrame:
     counts = []
     failures = []
     for name, build in steps:
         target = f"{out}/{name}"
         try:
-            store.write_once(build(), target)
+            store.write_once(build(), target, inputs)
             counts.append((name, spark.read.parquet(target).count()))
         except Exception as exc:
             if not keep_going:
                 raise
             log.exception("report %s failed", name)
-            failures.append((name, f"{type(exc).__name__}: {exc}"[:2000]))
+            failures.append((name, f"{type(exc).__name__}: {exc}"))
             counts.append((name, None))
-    if failures:
+    if keep_going:
         store.write_parquet(spark.createDataFrame(failures, "report_name string, error string"),
                             f"{out}/_failures")
     return _counts(spark, counts)
@@ -216,7 +226,8 @@ def revenue_reports_run(spark: SparkSession, tables_dir: str, out_dir: str | Non
             t.subscriptions, t.plans)),
         ("duplicate_accounts", lambda: matching.duplicate_accounts(t.customers, t.team_members)),
     ]
-    return _run_reports(spark, out, steps, keep_going=False)
+    return _run_reports(spark, out, steps, inputs_key(spark, tables_dir, *ACCOUNT_TABLES) + run_key(str(as_of)),
+                        keep_going=False)
 
 
 def activity_reports_run(spark: SparkSession, tables_dir: str,
@@ -225,9 +236,9 @@ def activity_reports_run(spark: SparkSession, tables_dir: str,
     failing report is recorded and does not stop the others."""
     use_utc(spark)
     out = _out(spark, "activity_reports", tables_dir, out_dir)
-    parsed = f"{out}/_activity"
+    parsed, inputs = f"{out}/_activity", inputs_key(spark, tables_dir, "user_activity_logs")
     store.write_once(act.normalize_activity(activity_reports.raw_activity(spark, tables_dir)),
-                     parsed)
+                     parsed, inputs)
     activity = spark.read.parquet(parsed)
     steps = [
         ("weekly_session_profile", lambda: act.weekly_session_profile(activity)),
@@ -235,7 +246,7 @@ def activity_reports_run(spark: SparkSession, tables_dir: str,
         ("onboarding_journeys", lambda: act.onboarding_journeys(activity)),
         ("top_engaged_users", lambda: act.top_engaged_users(activity)),
     ]
-    return _run_reports(spark, out, steps, keep_going=True)
+    return _run_reports(spark, out, steps, inputs, keep_going=True)
 
 
 def churn_study_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -245,8 +256,9 @@ def churn_study_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     t = Tables(spark, tables_dir)
     out = _out(spark, "churn_study", tables_dir, out_dir)
     scores_path = f"{out}/customer_engagement"
+    inputs = inputs_key(spark, tables_dir, "customers", "subscriptions", "plans", "engagement")
     store.write_once(eng.customer_engagement(t.customers, t.subscriptions, t.plans,
-                                             t.engagement), scores_path)
+                                             t.engagement), scores_path, inputs)
     scores = spark.read.parquet(scores_path)
     steps = [
         ("churn_ttest", lambda: eng.churn_ttest(t.customers, t.subscriptions, t.plans,
@@ -254,11 +266,12 @@ def churn_study_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
         ("engagement_segments", lambda: eng.engagement_segments(scores)),
         ("segment_sizes", lambda: eng.segment_sizes(spark.read.parquet(f"{out}/engagement_segments"))),
     ]
-    counts = _run_reports(spark, out, steps, keep_going=False).collect()
+    counts = _run_reports(spark, out, steps, inputs, keep_going=False).collect()
     export = f"{out}/analysis_export"
-    if not store.is_committed(spark, export):
+    if not store.is_committed(spark, export, inputs):
         write_dataset(eng.analysis_dataset(t.customers, t.subscriptions, t.plans, t.engagement),
                       export)
+        store.mark_inputs(spark, export, inputs)
     exported = spark.read.options(header="true", multiLine="true", escape='"').csv(export).count()
     rows = [("customer_engagement", scores.count())] + [(r[0], r[1]) for r in counts]
     rows.append(("export_analysis_dataset", exported))

@@ -1,7 +1,7 @@
 """Account, revenue and churn-study reports over a folder of account tables.
 
-``REPORT_INSTANT`` is the instant the reports are run for (the data's extract day);
-pass another with the operators' ``as_of`` parameter.
+Reports on the state of things take the instant they are run for as ``as_of``;
+``REPORT_INSTANT``, the data's extract day, is its default.
 """
 
 from __future__ import annotations
@@ -25,14 +25,16 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
-def plan_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+def plan_health(spark: SparkSession, tables_dir: str,
+                as_of: str = REPORT_INSTANT) -> DataFrame:
     t = _t(spark, tables_dir)
-    return revenue.plan_health(t.subscriptions, t.plans, t.support_tickets, REPORT_INSTANT)
+    return revenue.plan_health(t.subscriptions, t.plans, t.support_tickets, as_of)
 
 
-def plan_health_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
+def plan_health_corrected(spark: SparkSession, tables_dir: str,
+                          as_of: str = REPORT_INSTANT) -> DataFrame:
     t = _t(spark, tables_dir)
-    return revenue.plan_health(t.subscriptions, t.plans, t.support_tickets, REPORT_INSTANT,
+    return revenue.plan_health(t.subscriptions, t.plans, t.support_tickets, as_of,
                                correct_fanout=True)
 
 
@@ -56,16 +58,18 @@ def downgrade_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.downgrade_pairs(t.subscriptions, t.plans)
 
 
-def downgrades_after_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def downgrades_after_tickets(spark: SparkSession, tables_dir: str,
+                             as_of: str = REPORT_INSTANT) -> DataFrame:
     t = _t(spark, tables_dir)
     return revenue.downgrades_after_tickets(t.customers, t.subscriptions, t.plans,
-                                            t.support_tickets, REPORT_INSTANT)
+                                            t.support_tickets, as_of)
 
 
-def downgrades_after_tickets_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
+def downgrades_after_tickets_corrected(spark: SparkSession, tables_dir: str,
+                                       as_of: str = REPORT_INSTANT) -> DataFrame:
     t = _t(spark, tables_dir)
     return revenue.downgrades_after_tickets(t.customers, t.subscriptions, t.plans,
-                                            t.support_tickets, REPORT_INSTANT,
+                                            t.support_tickets, as_of,
                                             correct_fanout=True)
 
 
@@ -84,9 +88,10 @@ def active_subscriptions_in_window(spark: SparkSession, tables_dir: str) -> Data
         _t(spark, tables_dir).subscriptions, WINDOW_LO, WINDOW_HI)
 
 
-def recent_ticket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recent_ticket_counts(spark: SparkSession, tables_dir: str,
+                         as_of: str = REPORT_INSTANT) -> DataFrame:
     t = _t(spark, tables_dir)
-    return revenue.recent_ticket_counts(t.customers, t.support_tickets, REPORT_INSTANT)
+    return revenue.recent_ticket_counts(t.customers, t.support_tickets, as_of)
 
 
 def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,10 +219,11 @@ def activity_trend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eng.activity_trend(_t(spark, tables_dir).engagement, "month")
 
 
-def churn_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def churn_risk_scores(spark: SparkSession, tables_dir: str,
+                      as_of: str = REPORT_INSTANT) -> DataFrame:
     t = _t(spark, tables_dir)
     return score(t.customers, t.subscriptions, t.plans, t.billing_invoices, t.support_tickets,
-                 t.engagement, REPORT_INSTANT)
+                 t.engagement, as_of)
 
 
 def ticket_resolution_times(spark: SparkSession, tables_dir: str) -> DataFrame:

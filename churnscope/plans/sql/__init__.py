@@ -7,7 +7,12 @@ from pathlib import Path
 
 HERE = Path(__file__).parent
 
+#: Reports that return the same rows as another one.
+SAME_AS = {"ingest_activity_logs": "normalize_activity", "stream_activity_ingest": "normalize_activity",
+           "stream_feature_daily_users": "feature_daily_users", "export_analysis_dataset": "analysis_dataset"}
+
 
 def reference_sql() -> dict[str, str]:
-    """``{report name: SQL text}`` for every ``.sql`` file in this folder."""
-    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    """``{report name: SQL text}`` for every ``.sql`` file in this folder and its equals."""
+    found = {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    return found | {name: found[other] for name, other in SAME_AS.items()}

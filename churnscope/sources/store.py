@@ -2,7 +2,8 @@
 
 Spark's file commit writes a ``_SUCCESS`` marker only after every part of a job's
 output is in place, so a folder with the marker holds a complete result and a folder
-without it is an interrupted attempt that the next run overwrites. Paths go through
+without it is an interrupted attempt that the next run overwrites. An output may also be
+marked with a key of the inputs it came from; it then counts for these inputs only. Paths go through
 the Hadoop file system of the session, so they may be on HDFS or an object store.
 """
 
@@ -19,11 +20,18 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a completely written output."""
+def is_committed(spark: SparkSession, path: str, inputs: str | None = None) -> bool:
+    """True when ``path`` holds a completely written output (of the given inputs)."""
     fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, MARKER)))
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return bool(fs.exists(new_path(p, MARKER))) and (
+        inputs is None or bool(fs.exists(new_path(p, f"_inputs-{inputs}"))))
+
+
+def mark_inputs(spark: SparkSession, path: str, inputs: str) -> None:
+    """Note on a completely written output which inputs it came from."""
+    fs, p = _fs(spark, path)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, f"_inputs-{inputs}"), True).close()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -44,10 +52,11 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_once(df: DataFrame, path: str) -> bool:
-    """Write ``df`` to ``path`` unless a committed output is already there.
-    Returns True when it wrote."""
-    if is_committed(df.sparkSession, path):
+def write_once(df: DataFrame, path: str, inputs: str) -> bool:
+    """Write ``df`` to ``path`` unless a committed output of the same inputs is already
+    there. Returns True when it wrote."""
+    if is_committed(df.sparkSession, path, inputs):
         return False
     write_parquet(df, path)
+    mark_inputs(df.sparkSession, path, inputs)
     return True

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from churnscope.operators import activity as act
 from churnscope.operators import subscriptions as subs_ops
+from churnscope.operators.churn_model import churn_features
 from churnscope.plans import activity_reports, jobs, reports
 from churnscope.sources import store
 from churnscope.sources.export import read_dataset, write_dataset
@@ -159,3 +160,53 @@ def test_approximate_counts_and_quantiles_hold_their_bounds(spark, sf001):
             assert q in values
             assert sum(v <= q for v in values) >= (p - 0.01) * n
             assert sum(v >= q for v in values) >= (1 - p - 0.01) * n
+
+
+def test_jobs_follow_changed_inputs_at_the_same_path(spark, sf0001, tmp_path):
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    for name in SCHEMAS:
+        spark.read.parquet(table_path(sf0001, name)).write.parquet(f"{tables}/{name}.parquet")
+
+    def results():
+        return {"load": rows(jobs.load_account_tables(spark, tables, f"{out}/load")),
+                "ingest": rows(jobs.ingest_activity_logs(spark, tables, f"{out}/ingest")),
+                "revenue": rows(jobs.revenue_reports_run(spark, tables, f"{out}/revenue")),
+                "activity": rows(jobs.activity_reports_run(spark, tables, f"{out}/activity")),
+                "study": rows(jobs.churn_study_run(spark, tables, f"{out}/study")),
+                "current": rows(jobs.apply_subscription_changes(spark, tables, f"{out}/current"))}
+
+    half = {"customers": "customer_id", "subscriptions": "subscription_id", "user_activity_logs": "log_id"}
+    for name, key in half.items():
+        (spark.read.parquet(table_path(sf0001, name)).where(F.xxhash64(key) % 2 == 0)
+         .write.mode("overwrite").parquet(f"{tables}/{name}.parquet"))
+    before = results()
+    for name in half:
+        spark.read.parquet(table_path(sf0001, name)).write.mode("overwrite").parquet(f"{tables}/{name}.parquet")
+    after = results()
+    assert all(before[job] != after[job] for job in before)
+    t = Tables(spark, tables)
+    assert after["current"] == rows(subs_ops.apply_subscription_changes(t.subscriptions, t.subscription_changes))
+    assert dict(after["study"])["customer_engagement"] == reports.customer_engagement(spark, tables).count()
+
+
+def test_redelivered_changes_do_not_undo_a_delete(spark, tmp_path):
+    # Made-up rows: an update, a later delete, and the update once more in a third batch.
+    snapshot = spark.createDataFrame([], SCHEMAS["subscriptions"])
+    row = lambda change, op, day: (change, 7, op, dt.datetime(2026, 1, day), 1, 2, "active", None, None, None)
+    update, delete = row(1, "update", 1), row(2, "delete", 2)
+    for i, change in enumerate([update, delete, update]):
+        feed = spark.createDataFrame([change], SCHEMAS["subscription_changes"])
+        current = jobs.merge_subscription_changes(spark, snapshot, feed, str(tmp_path / "c"), f"b{i}")
+        history = jobs.update_version_history(spark, snapshot, feed, str(tmp_path / "h"), f"b{i}")
+        assert current.count() == (i == 0)
+    assert [r.op for r in history.orderBy("version_no").collect()] == ["update", "delete"]
+
+
+def test_churn_features_do_not_depend_on_the_churn_date(spark, sf0001):
+    t = Tables(spark, sf0001)
+    def features(customers):
+        return rows(churn_features(customers, t.subscriptions, t.plans, t.billing_invoices.limit(0),
+                                   t.support_tickets.limit(0), t.engagement.where("date < '2025-06-01'"), reports.REPORT_INSTANT))
+    late = t.customers.where("churned_at >= '2025-06-02'")
+    assert late.count() > 0
+    assert features(late) == features(late.withColumn("churned_at", F.expr("churned_at + interval 40 days")))
