@@ -79,11 +79,16 @@ def parse_documents(raw: DataFrame) -> DataFrame:
     return fields.select(F.inline(F.array(F.struct(*fields.columns))))
 
 
+def delivered_rows(raw: DataFrame) -> DataFrame:
+    """The normalised columns of raw documents that are JSON objects, copies included.
+    Enough for whatever counts distinct users, and without a shuffle."""
+    return parse_documents(raw).where("is_object").select(*NORMALIZED_COLUMNS)
+
+
 def typed_rows(parsed: DataFrame) -> DataFrame:
     """The normalised columns of parsed documents that are JSON objects, one row per
-    ``log_id`` (copies share every value, so any one of them is kept)."""
-    return (parsed.where("is_object").select(*NORMALIZED_COLUMNS)
-            .dropDuplicates(["log_id"]))
+    document. Copies share every value, so comparing whole rows finds them by hashing."""
+    return parsed.where("is_object").select(*NORMALIZED_COLUMNS).distinct()
 
 
 def unusable_rows(parsed: DataFrame) -> DataFrame:
@@ -206,6 +211,11 @@ def top_engaged_users(activity: DataFrame, k: int = 20) -> DataFrame:
             .limit(k))
 
 
+def onboarding_events(activity: DataFrame, steps=ONBOARDING_STEPS) -> DataFrame:
+    """The documents of onboarding steps."""
+    return activity.where(F.col("event_type").isin(*steps))
+
+
 def onboarding_funnel(activity: DataFrame, steps=ONBOARDING_STEPS) -> DataFrame:
     """Distinct users reaching each onboarding step and their share of signed-up users.
     Always one row per step."""

@@ -21,6 +21,10 @@ def activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return act.normalize_activity(raw_activity(spark, tables_dir))
 
 
+def delivered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return act.delivered_rows(raw_activity(spark, tables_dir))
+
+
 def normalize_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity(spark, tables_dir)
 
@@ -42,11 +46,12 @@ def user_weekly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_daily_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return act.feature_daily_users(activity(spark, tables_dir))
+    return act.feature_daily_users(delivered(spark, tables_dir))
 
 
 def onboarding_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return act.onboarding_journeys(activity(spark, tables_dir))
+    return act.onboarding_journeys(
+        act.onboarding_events(delivered(spark, tables_dir)).distinct())
 
 
 def top_engaged_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +59,7 @@ def top_engaged_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def onboarding_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return act.onboarding_funnel(activity(spark, tables_dir))
+    return act.onboarding_funnel(delivered(spark, tables_dir))
 
 
 def activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,16 +68,16 @@ def activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_adoption_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return act.feature_adoption_by_tier(activity(spark, tables_dir),
+    return act.feature_adoption_by_tier(delivered(spark, tables_dir).where("feature is not null").distinct(),
                                         current_tiers(t.subscriptions, t.plans))
 
 
 def approx_feature_daily_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return act.approx_feature_daily_users(activity(spark, tables_dir))
+    return act.approx_feature_daily_users(delivered(spark, tables_dir))
 
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return act.approx_daily_active_users(activity(spark, tables_dir))
+    return act.approx_daily_active_users(delivered(spark, tables_dir))
 
 
 def approx_session_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
