@@ -6,10 +6,9 @@ a restart resumes after the last committed micro-batch, and writes every micro-b
 to a folder named after its batch id (replacing it), so a batch replayed after a crash
 is written once.
 
-Redelivered copies of a document are identical rows (same ``log_id`` and
-``ingested_at``). They are removed with ``dropDuplicatesWithinWatermark`` on
-``log_id`` under an ``ingested_at`` watermark, which bounds the state; because
-documents arrive in ``ingested_at`` order, only copies can fall behind the watermark.
+Redelivered copies of a document share its ``log_id``. Documents may arrive however late, so
+the ids seen are never forgotten: they are kept in the state store, which holds them on disk
+with the RocksDB provider that ``build_session`` selects.
 """
 
 from __future__ import annotations
@@ -22,9 +21,6 @@ from churnscope.operators import activity as act
 from churnscope.sources.activity import ENVELOPE
 from churnscope.sources import store
 
-DEDUP_DELAY = "7 days"
-
-
 def _stream_path(spark: SparkSession, source: str) -> str:
     """The file source reads folders or glob patterns; a table landed as one file is
     read through a pattern that matches exactly that file."""
@@ -47,8 +43,7 @@ def read_arrivals(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def _distinct(rows: DataFrame) -> DataFrame:
-    return (rows.withWatermark("ingested_at", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["log_id"]))
+    return rows.dropDuplicates(["log_id"])
 
 
 def _objects(raw: DataFrame) -> DataFrame:

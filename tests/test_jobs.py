@@ -126,6 +126,16 @@ def test_streams_survive_restarts_and_redelivery(spark, sf001, tmp_path):
     assert results["steps"].count() == steps.count()
 
 
+def test_late_documents_are_stored_once(spark, tmp_path):
+    # Made-up documents; the second file holds a copy and one that arrives a month late.
+    docs = {i: (str(i), '{"member_id": %d}' % i, dt.datetime(2026, month, 1)) for i, month in ((1, 3), (2, 2), (3, 3))}
+    for batch, ids in enumerate([(1, 3), (1, 2), (2,)]):
+        (spark.createDataFrame([docs[i] for i in ids], SCHEMAS["user_activity_logs"])
+         .write.parquet(f"{tmp_path}/landing/{batch}"))
+        stored = streams.ingest_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
+    assert sorted(r.log_id for r in stored.collect()) == ["1", "2", "3"]
+
+
 def test_churn_scores_beat_chance_on_held_out_accounts(spark, sf001):
     scored = reports.churn_risk_scores(spark, sf001)
     labels = Tables(spark, sf001).customers.select(
