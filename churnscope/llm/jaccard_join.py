@@ -166,15 +166,27 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         return stored(pairs.join(found, "node").repartition("leader", "part").sortWithinPartitions(*order)
                       .select("leader", "node", "text").mapInArrow(_linked(shingle, percent), "a long, b long"))
 
+    by_node = stored(tokens.groupBy("node", "n", "shared")
+                     .agg(F.collect_list(F.struct("place", "token")).alias("prefix")))
+
     def candidates(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
-        """Pairs that share enough tokens. A pair needs an overlap of ``least`` for its two
-        sizes, so it must share them in even shorter prefixes than those at hand."""
+        """Pairs ``leader, node`` that share as many tokens as they ask for, and how many.
+
+        The two sizes tell the overlap that a link needs, ``least``, and so how short the
+        prefixes may be. Linked pairs have a token in common in the shortest ones. Only for
+        pairs that do are the tokens of longer prefixes compared, document by document, so
+        tokens that many texts hold further on cost nothing."""
         near = f"100 * least(l.n, r.n) >= {percent} * greatest(l.n, r.n)"
         least = f"({percent} * (l.n + r.n) + {99 + percent}) div {100 + percent}"
-        early = " and ".join(f"{x}.place < {x}.n - {least} + least(l.shared, r.shared)" for x in "lr")
-        return (left.alias("l").join(right.alias("r"), F.expr(f"l.token = r.token and {near} and {early} and {condition}"))
-                .groupBy(F.col("l.node").alias("leader"), F.col("r.node").alias("node"))
-                .agg(F.count(F.lit(1)).alias("common"), F.min(F.least("l.shared", "r.shared")).alias("asked"))
+        early = " and ".join(f"{x}.place <= {x}.n - {least}" for x in "lr")
+        met = (left.alias("l").join(right.alias("r"), F.expr(f"l.token = r.token and {near} and {early} and {condition}"))
+               .select(F.col("l.node").alias("leader"), F.col("r.node").alias("node")).distinct())
+        asked = "least(l.shared, r.shared)"
+        longer = [f"transform(filter({x}.prefix, t -> t.place < {x}.n - {least} + {asked}), t -> t.token)" for x in "lr"]
+        return (met.alias("m").join(by_node.alias("l"), F.expr("m.leader = l.node"))
+                .join(by_node.alias("r"), F.expr("m.node = r.node"))
+                .select("m.leader", "m.node", F.expr(f"size(array_intersect({', '.join(longer)}))").alias("common"),
+                        F.expr(asked).alias("asked"))
                 .where("common >= asked"))
 
     prefix = F.expr(f"first(n) - ceil({percent} * first(n) / 100) + first(shared)")
