@@ -148,12 +148,20 @@ def frequent_words(docs: DataFrame, vocabulary: str, size: int = LEXICON_WORDS)
             ids = [*map(_encoder(shared.value), batch.column("word").to_pylist())]
             yield pa.RecordBatch.from_pydict({"word": batch.column("word"), "ids": pa.array(ids, pa.list_(pa.int32()))})
 
+    def compiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, ids = [], []
+        for batch in batches:
+            words += map(str.encode, batch.column("word").to_pylist())
+            ids += batch.column("ids").to_pylist()
+        yield pa.RecordBatch.from_pydict({"lexicon": [compile_lexicon(words, ids)]})
+
+    # One task compiles the words, whose number is fixed; only the file reaches Spark's driver.
     frequent = word_counts(docs, LEXICON_LENGTH).orderBy(F.desc("n"), "word").limit(size)
-    rows = (frequent.select("word").repartition(spark.sparkContext.defaultParallelism)
-            .mapInArrow(encode, "word string, ids array<int>").toArrow())
-    lexicon = compile_lexicon([w.encode() for w in rows.column("word").to_pylist()], rows.column("ids").to_pylist())
+    row = (frequent.select("word").repartition(spark.sparkContext.defaultParallelism)
+           .mapInArrow(encode, "word string, ids array<int>")
+           .repartition(1).mapInArrow(compiled, "lexicon binary").first())
     name = f"lexicon-{uuid.uuid4().hex}"
-    spark.sparkContext.addFile(write_bytes(spark, lexicon, name))
+    spark.sparkContext.addFile(write_bytes(spark, row.lexicon if row else compile_lexicon([], []), name))
     return TextEncoder(shared, name)
 
 

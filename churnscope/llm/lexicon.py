@@ -9,7 +9,9 @@ file is meant to be memory-mapped by every process of a machine.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -21,32 +23,36 @@ def compile_lexicon(words: Sequence[bytes], outputs: Sequence[Sequence[int]]) ->
     longer than some hundred bytes."""
     order = sorted(range(len(words)), key=words.__getitem__)
     words, outputs = [words[i] for i in order], [outputs[i] for i in order]
-    states: dict[tuple, int] = {}
+    states: dict[bytes, int] = {}  # a state is 1 if a word ends there, then byte and target of each edge
 
     def state(low: int, high: int, depth: int) -> int:
         """The state after ``depth`` bytes of ``words[low:high]``, which agree in them."""
         last = low < high and len(words[low]) == depth
-        edges, low = [], low + last
+        cells, low = array("i", [last]), low + last
         while low < high:
             byte, end = words[low][depth], low + 1
             while end < high and words[end][depth] == byte:
                 end += 1
-            edges.append((byte, state(low, end, depth + 1)))
+            cells.extend((byte, state(low, end, depth + 1)))
             low = end
-        return states.setdefault((last, tuple(edges)), len(states))
+        return states.setdefault(cells.tobytes(), len(states))
 
     root = state(0, len(words), 0)
     known = list(states)
-    size, base = [], np.zeros(len(known), np.int32)
-    for last, edges in known:
-        size.append(last + sum(size[to] for _, to in edges))
+    del states
+    size, base, ends_word = array("i"), np.zeros(len(known), np.int32), np.zeros(len(known), np.int32)
+    for number, cells in enumerate(known):
+        last, *edges = array("i", cells)
+        ends_word[number] = last
+        size.append(last + sum(size[to] for to in edges[1::2]))
     # States with many edges are placed first, each size from where its last one went; what
     # they leave free is filled by smaller ones.
-    used, placed, sizes_at = bytearray(1 << 12), [], {}
-    for number in sorted(range(len(known)), key=lambda s: -len(known[s][1])):
-        last, edges = known[number]
+    used, placed, sizes_at = bytearray(1 << 12), array("i"), {}
+    for number in sorted(range(len(known)), key=lambda s: -len(known[s])):
+        last, *edges = array("i", known[number])
         if not edges:
             break
+        edges = [*zip(edges[::2], edges[1::2])]
         first = edges[0][0]
         at = used.find(0, max(first, sizes_at.get(len(edges), 0)))
         while any(used[at - first + byte] for byte, _ in edges):
@@ -55,18 +61,18 @@ def compile_lexicon(words: Sequence[bytes], outputs: Sequence[Sequence[int]]) ->
         base[number], before = at - first, int(last)
         for byte, to in edges:
             used[at - first + byte] = 1
-            placed.append((at - first + byte, number, to, before))
+            placed.extend((at - first + byte, number, to, before))
             before += size[to]
         if at > len(used) - 1024:
             used.extend(bytes(len(used)))
-    slots = np.array(placed, np.int32).reshape(-1, 4)
+    slots = np.frombuffer(placed, np.int32).reshape(-1, 4)
     edge = np.zeros((3, int(base.max(initial=0)) + 256), np.int32)
     edge[0] = -1
     edge[:, slots[:, 0]] = slots[:, 1:].T
-    parts = {"base": np.r_[base, np.int32(root)], "last": np.array([k[0] for k in known], np.int32),
+    parts = {"base": np.r_[base, np.int32(root)], "last": ends_word,
              "owner": edge[0], "target": edge[1], "before": edge[2],
              "begin": np.cumsum([0, *map(len, outputs)], dtype=np.int32),
-             "outputs": np.array([x for out in outputs for x in out], np.int32)}
+             "outputs": np.fromiter(chain.from_iterable(outputs), np.int32)}
     sizes = np.array([len(parts[p]) for p in _PARTS], np.int32)
     return b"".join([sizes.tobytes(), *(parts[p].astype(np.int32).tobytes() for p in _PARTS)])
 
