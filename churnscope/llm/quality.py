@@ -67,6 +67,17 @@ def _repeated_words(words: Words) -> np.ndarray:
     return np.diff(done[words.first])
 
 
+def texts_of(docs: DataFrame, ids: DataFrame, max_ids: int = 100_000) -> DataFrame:
+    """The rows of ``docs`` (``doc_id, text``) named by ``ids`` (``doc_id``), to be trusted.
+
+    At most ``max_ids`` ids are used, those with the smallest hashes, which bounds what is
+    broadcast: texts stay where they are. Null ids are left out.
+    """
+    sample = (ids.select("doc_id").where("doc_id is not null").distinct()
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_ids))
+    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left_semi")
+
+
 def assess(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Measures and verdict per row of ``docs``; ``trusted`` holds texts to compare with.
 

@@ -89,8 +89,8 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdict of each document, trusting documents labelled as good."""
     docs = _table(spark, tables_dir, "documents")
-    good = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    return quality.assess(docs, docs.select("doc_id", "text").join(good, "doc_id", "left_semi"))
+    good = _table(spark, tables_dir, "labels").where("quality = 1")
+    return quality.assess(docs, quality.texts_of(docs, good))
 
 
 def _held_out() -> Column:

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from churnscope.llm import queries, toxicity
-from churnscope.llm.quality import assess
+from churnscope.llm.quality import assess, texts_of
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -59,3 +59,11 @@ def test_quality_keeps_good_documents(spark, sf001):
     assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.2 * len(bad)
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert assess(docs, docs).collect() == []
+
+
+def test_trusted_texts_are_those_of_a_bounded_number_of_ids(spark):
+    docs = spark.createDataFrame([(1, "a", 0), (1, "b", 0), (2, None, 0), (None, "c", 0), (3, "d", 0)],
+                                 "doc_id long, text string, quality int")
+    ids = spark.createDataFrame([(1, 1), (1, 1), (2, 1), (None, 1), (9, 1)], "doc_id long, quality int")
+    assert sorted(texts_of(docs, ids).collect(), key=str) == [(1, "a"), (1, "b"), (2, None)]
+    assert texts_of(docs, ids.where("doc_id < 3"), max_ids=1).select("doc_id").distinct().count() == 1
