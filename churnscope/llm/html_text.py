@@ -33,6 +33,8 @@ _MARKED = frozenset("""
     disqus footer login menu modal nav navbar navigation newsletter notice notification pagination popup promo
     related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
 """.split())
+#: Of these, what holds articles other than the page's own: teasers and readers' comments.
+_OTHERS = frozenset("comment comments disqus related replies".split())
 _BLOCKS = frozenset("""
     address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre search section
@@ -51,17 +53,14 @@ SHORT, MANY_STOP_WORDS, FEW_STOP_WORDS, MANY_LINKS = 70, 0.3, 0.1, 0.4
 class Block(NamedTuple):
     text: str
     linked: int  # characters inside links
-    place: str  # "article", "aside" or ""
+    place: str  # "article", "aside", "others" (an aside with articles of its own), "form" or ""
 
 
 def blocks(page: str) -> Iterator[Block]:
     """The page's pieces of text between block elements, in order."""
     parts: list[str] = []
-    linked, links, open_elements, at = 0, 0, [], 0
-
-    def place() -> str:
-        places = [p for _, p in open_elements]
-        return "aside" if "aside" in places else "article" if "article" in places else ""
+    linked, links, open_elements, at = 0, 0, [("", "")], 0
+    seen_article = False
 
     def text_until(end: int) -> None:
         nonlocal linked
@@ -77,35 +76,47 @@ def blocks(page: str) -> Iterator[Block]:
         if name == "br" or tag[1]:
             parts.append(" ")
         opens = bool(name) and not closing and name not in _VOID
-        kind = _place(name, tag[4], place()) if opens else ""
-        if name not in _BLOCKS and kind != "aside" and (name, "aside") not in open_elements:
+        place = inside = open_elements[-1][1]
+        if opens:
+            if open_elements[-1][0] == "p" and name in _BLOCKS:
+                open_elements.pop()  # a paragraph ends where the next block starts
+            inside = _place(name, tag[4], open_elements[-1][1], seen_article)
+        if name not in _BLOCKS and inside == place and all(name != n for n, _ in open_elements):
             continue
-        yield Block(" ".join(html.unescape("".join(parts)).split()), linked, place())
+        block = Block(" ".join(html.unescape("".join(parts)).split()), linked, place)
+        yield block
+        seen_article = seen_article or place == "article" and block.text != ""
         parts, linked = [], 0
         if closing:
             _close(open_elements, name)
         elif opens:
-            if open_elements and open_elements[-1][0] == "p" and name in _BLOCKS:
-                open_elements.pop()  # a paragraph ends where the next block starts
-            open_elements.append((name, kind))
+            open_elements.append((name, inside))
     text_until(len(page))
-    yield Block(" ".join(html.unescape("".join(parts)).split()), linked, place())
+    yield Block(" ".join(html.unescape("".join(parts)).split()), linked, open_elements[-1][1])
+
 
+def _place(name: str, attributes: str, around: str, seen_article: bool) -> str:
+    """The place of text inside an element that opens in the place ``around``.
 
-def _place(name: str, attributes: str, inside: str) -> str:
-    """What opening an element says about the text inside it."""
-    if name in _ASIDE or name == "header" and inside != "article":
-        return "aside"
-    if name not in ("html", "body", "main", "article"):
-        named = " ".join("".join(m) for m in _NAMES.findall(attributes))
-        if _MARKED.intersection(w.lower() for w in _WORD.findall(named)):
-            return "aside"
-    return "article" if name in ("article", "main") else ""
+    Pages often wrap their article in a form or in an element named after the sidebar next to
+    it, so an article counts there too. Only teasers and comments, which follow the page's
+    own article, don't."""
+    if name == "main" or name == "article" and around != "others":
+        return "article"
+    if name in ("html", "body", "article") or around == "others":
+        return around
+    named = " ".join("".join(m) for m in _NAMES.findall(attributes))
+    marks = _MARKED.intersection(w.lower() for w in _WORD.findall(named))
+    if name in ("aside", "footer") or seen_article and marks & _OTHERS:
+        return "others"
+    if name == "form" and not marks and not around:
+        return "form"
+    return "aside" if marks or name in _ASIDE or name == "header" and around != "article" else around
 
 
 def _close(open_elements: list[tuple[str, str]], name: str) -> None:
     """Close the innermost element of that name and all inside it; ignore stray end tags."""
-    for i in range(len(open_elements) - 1, -1, -1):
+    for i in range(len(open_elements) - 1, 0, -1):
         if open_elements[i][0] == name:
             del open_elements[i:]
             return
@@ -128,6 +139,9 @@ def main_text(page: str) -> str:
     """The page's main text, its blocks separated by an empty line."""
     found = [b for b in blocks(page) if b.text]
     first = [decide(b) for b in found]
+    if True not in first:  # a form may hold the whole page
+        opened = [decide(b._replace(place="")) if b.place == "form" else label for b, label in zip(found, first)]
+        first = opened if True in opened else first
     nearest: list[tuple[float, bool]] = []
     last, distance = False, float("inf")
     for label in first:

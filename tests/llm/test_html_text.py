@@ -21,6 +21,29 @@ def test_pages_without_an_article_go_by_their_words():
     assert main_text(page) == f"Title\n\n{LONG}\n\nYes.\n\n{LONG}"
 
 
+def test_articles_count_inside_marked_wrappers_and_forms():
+    article = f"<article><h1>Title</h1><p>{LONG}</p><div class=share>Share</div></article>"
+    text = f"Title\n\n{LONG}"
+    for start, end in (('<div class="content-sidebar-wrap">', "</div>"), ("<form id=page action=/>", "</form>"),
+                       ('<section id="comments-open">', "</section>"), ("<main><div class=has-sidebar>", "</div></main>"),
+                       ('<div class="related-layout"><form>', "</form></div>")):
+        assert main_text(f"<nav>Menu</nav>{start}<p>Log in</p>{article}<div class=ad>Buy!</div>{end}<p class=ad>Buy!</p>") == text
+        assert main_text(f"{start}{article.replace('article', 'main')}<div class=ad>Buy!</div>{end}") == text
+
+
+def test_articles_of_others_do_not_count():
+    others = f"<article><p>{LONG} It is not.</p></article>"
+    article = f"<article><p>{LONG}</p><div class=related>{others}</div></article>"
+    assert main_text(f"<aside>{others}</aside>{article}<div id=comments>{others}</div><footer>{others}</footer>") == LONG
+
+
+def test_a_form_around_a_page_without_an_article():
+    assert main_text(f"<form><nav>Menu</nav><h1>Title</h1><p>{LONG}</p><p>Yes.</p></form><footer>Imprint</footer>") == (
+        f"Title\n\n{LONG}\n\nYes.")
+    assert main_text("<form>Name <input> Word <input></form>") == ""
+    assert main_text(f"<article>Short.</article><form><p>{LONG}</p></form>") == "Short."
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "plain text"), (None, "u", "<p>a<"), (3, "u", "<article>" + "<p>x" * 3000)]
     rows = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string").selectExpr("*", "1 text")).collect()
