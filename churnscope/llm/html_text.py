@@ -1,8 +1,10 @@
 """The main text of web pages, by two passes over their text blocks.
 
 First, blocks are decided one by one: where they stand (an article, a menu, a comment), how
-much of them is links, how many stop words they have and how long they are. Short blocks
-may stay open; the second pass gives these the label of the nearest decided neighbour.
+much of them is links, how many stop words they have and how long they are. Inside an article,
+only blocks made of links can go, unless they read like running text or there is nothing else.
+Short blocks and linked headings or table cells may stay open; the second pass gives these the
+label of the nearest decided neighbour.
 """
 
 from __future__ import annotations
@@ -40,11 +42,15 @@ _BLOCKS = frozenset("""
     figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre search section
     summary table tbody td tfoot th thead tr ul
 """.split())
+#: Headings and table cells: their text belongs with what stands next to it.
+_ATTACHED = frozenset("h1 h2 h3 h4 h5 h6 td th caption".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Attributes of an <a> that names a place in the page and leads nowhere.
+_TARGET = re.compile(r"(?!.*\bhref\b).*\b(?:name|id)\s*=", re.S | re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 SHORT, MANY_STOP_WORDS, FEW_STOP_WORDS, MANY_LINKS = 70, 0.3, 0.1, 0.4
@@ -52,47 +58,61 @@ SHORT, MANY_STOP_WORDS, FEW_STOP_WORDS, MANY_LINKS = 70, 0.3, 0.1, 0.4
 
 class Block(NamedTuple):
     text: str
-    linked: int  # characters inside links
+    linked: int  # characters of the text inside links
     place: str  # "article", "aside", "others" (an aside with articles of its own), "form" or ""
+    attached: bool  # a heading or table cell
 
 
 def blocks(page: str) -> Iterator[Block]:
     """The page's pieces of text between block elements, in order."""
     parts: list[str] = []
-    linked, links, open_elements, at = 0, 0, [("", "")], 0
+    linked: list[str] = []
+    open_elements, at = [("", "")], 0
+    link = 0  # how many elements were open when the current link began
     seen_article = False
 
     def text_until(end: int) -> None:
-        nonlocal linked
         parts.append(page[at:end])
-        linked += (end - at) * (links > 0)
+        if link:
+            linked.append(page[at:end])
+
+    def block(name: str, place: str) -> Block:
+        return Block(_plain(parts), len(_plain(linked)) if linked else 0, place, name in _ATTACHED)
 
     for tag in _TAG.finditer(page):
         text_until(tag.start())
         at = tag.end()
         closing, name = tag[2], (tag[3] or "").lower()
         if name == "a":
-            links = 0 if closing else 1
+            link = len(open_elements) if not closing and not _TARGET.match(tag[4]) else 0
         if name == "br" or tag[1]:
             parts.append(" ")
+            linked.append(" ")
         opens = bool(name) and not closing and name not in _VOID
-        place = inside = open_elements[-1][1]
+        element, place = open_elements[-1]
+        inside = place
         if opens:
-            if open_elements[-1][0] == "p" and name in _BLOCKS:
+            if element == "p" and name in _BLOCKS:
                 open_elements.pop()  # a paragraph ends where the next block starts
             inside = _place(name, tag[4], open_elements[-1][1], seen_article)
         if name not in _BLOCKS and inside == place and all(name != n for n, _ in open_elements):
             continue
-        block = Block(" ".join(html.unescape("".join(parts)).split()), linked, place)
-        yield block
-        seen_article = seen_article or place == "article" and block.text != ""
-        parts, linked = [], 0
+        ended = block(element, place)
+        yield ended
+        seen_article = seen_article or place == "article" and ended.text != ""
+        parts, linked = [], []
         if closing:
             _close(open_elements, name)
-        elif opens:
+        if len(open_elements) < link:
+            link = 0  # a link without an end tag ends with the element around it
+        if opens:
             open_elements.append((name, inside))
     text_until(len(page))
-    yield Block(" ".join(html.unescape("".join(parts)).split()), linked, open_elements[-1][1])
+    yield block(*open_elements[-1])
+
+
+def _plain(parts: list[str]) -> str:
+    return " ".join(html.unescape("".join(parts)).split())
 
 
 def _place(name: str, attributes: str, around: str, seen_article: bool) -> str:
@@ -123,25 +143,34 @@ def _close(open_elements: list[tuple[str, str]], name: str) -> None:
 
 
 def decide(block: Block) -> bool | None:
-    """Whether a block is main text, or None if it is too short to tell."""
-    if block.place:
-        return block.place == "article"
-    if block.linked > MANY_LINKS * len(block.text):
+    """Whether a block is main text, or None if its neighbours must tell."""
+    if block.place not in ("", "article"):
         return False
+    article, links = block.place == "article", block.linked > MANY_LINKS * len(block.text)
+    if article != links:
+        return article
     words = block.text.lower().split()
     share = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-    if len(block.text) < SHORT:
-        return None
-    return True if share >= MANY_STOP_WORDS else False if share < FEW_STOP_WORDS else None
+    if len(block.text) >= SHORT and share >= MANY_STOP_WORDS:
+        return True
+    if article:
+        return None if block.attached else False
+    return False if len(block.text) >= SHORT and share < FEW_STOP_WORDS else None
+
+
+def _has_text(found: list[Block], labels: list[bool | None]) -> bool:
+    """Whether any main text was found besides headings and table cells."""
+    return any(label and not b.attached for b, label in zip(found, labels))
 
 
 def main_text(page: str) -> str:
     """The page's main text, its blocks separated by an empty line."""
     found = [b for b in blocks(page) if b.text]
     first = [decide(b) for b in found]
-    if True not in first:  # a form may hold the whole page
+    if not _has_text(found, first):  # a form may hold the whole page, and an article only links
         opened = [decide(b._replace(place="")) if b.place == "form" else label for b, label in zip(found, first)]
-        first = opened if True in opened else first
+        first = (opened if _has_text(found, opened) else
+                 [b.place == "article" or label for b, label in zip(found, first)])
     nearest: list[tuple[float, bool]] = []
     last, distance = False, float("inf")
     for label in first:

@@ -44,6 +44,19 @@ def test_a_form_around_a_page_without_an_article():
     assert main_text(f"<article>Short.</article><form><p>{LONG}</p></form>") == "Short."
 
 
+def test_links_inside_an_article():
+    page = f"""<article><h2><a href=/1>Title</a></h2><p>{LONG}</p><p>Zebra <a href=/2>xylophone</a> quartz vortex.</p>
+    <ul><li><a href=/3>One</a><li><a href=/4>Two</a> |</ul><h3><a href=/5>Three</a></h3><div><a href=/6>Buy shoes!</a></div>
+    <p><a name=here>Short.</p><p>See <a href=/7>
+                 this</a> too, please.</p><p><a href=/8>{LONG}</a></p><p><a href=/9>More<p>Last.</p></article>"""
+    assert main_text(page) == (
+        f"Title\n\n{LONG}\n\nZebra xylophone quartz vortex.\n\nShort.\n\nSee this too, please.\n\n{LONG}\n\nLast.")
+    table = "<tr><td><a href=/1>Lima</a><td>10 m<tr><td><a href=/2>Rome</a><td>3 m"
+    assert main_text(f"<main><table>{table}</table></main>") == "Lima\n\n10 m\n\nRome\n\n3 m"
+    assert main_text("<nav>Menu</nav><main><h1>Links</h1><ul><li><a href=/1>One</a></ul></main>") == "Links\n\nOne"
+    assert main_text("<main><ul><li><a href=/1>One</a><li><a href=/2>Two</a></ul></main>") == "One\n\nTwo"
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "plain text"), (None, "u", "<p>a<"), (3, "u", "<article>" + "<p>x" * 3000)]
     rows = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string").selectExpr("*", "1 text")).collect()
