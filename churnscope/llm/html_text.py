@@ -27,7 +27,8 @@ STOP_WORDS = frozenset("""
 """.split())
 
 #: Elements without readable text, and those that hold something other than the main text.
-_SILENT = "script|style|template|noscript|textarea|select|svg|math|iframe|object|title"
+_RAW = frozenset("script style textarea iframe title".split())  # without an end tag, they reach to the page's end
+_SILENT = _RAW | frozenset("template noscript select svg math object".split())
 _ASIDE = frozenset("nav footer aside form dialog menu button".split())
 #: Words in a class or id that mark such parts.
 _MARKED = frozenset("""
@@ -46,8 +47,9 @@ _BLOCKS = frozenset("""
 _ATTACHED = frozenset("h1 h2 h3 h4 h5 h6 td th caption".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S | re.I)
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>|<[!?][^>]*>""", re.S | re.I)
+_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in _SILENT}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Attributes of an <a> that names a place in the page and leads nowhere.
 _TARGET = re.compile(r"(?!.*\bhref\b).*\b(?:name|id)\s*=", re.S | re.I)
@@ -70,6 +72,7 @@ def blocks(page: str) -> Iterator[Block]:
     open_elements, at = [("", "")], 0
     link = 0  # how many elements were open when the current link began
     seen_article = False
+    endless: set[str] = set()  # silent elements that have no end tag from here on
 
     def text_until(end: int) -> None:
         parts.append(page[at:end])
@@ -79,13 +82,25 @@ def blocks(page: str) -> Iterator[Block]:
     def block(name: str, place: str) -> Block:
         return Block(_plain(parts), len(_plain(linked)) if linked else 0, place, name in _ATTACHED)
 
-    for tag in _TAG.finditer(page):
+    while tag := _TAG.search(page, at):
         text_until(tag.start())
         at = tag.end()
-        closing, name = tag[2], (tag[3] or "").lower()
+        closing, name, attributes = tag[1], (tag[2] or "").lower(), tag[3]
+        if name in _SILENT and not closing:
+            empty = name in ("svg", "math") and attributes.endswith("/")
+            if not empty and name not in endless:
+                if end := _END[name].search(page, at):
+                    at = end.end()
+                elif name in _RAW:
+                    at = len(page)
+                else:
+                    endless.add(name)
+            parts.append(" ")
+            linked.append(" ")
+            continue
         if name == "a":
-            link = len(open_elements) if not closing and not _TARGET.match(tag[4]) else 0
-        if name == "br" or tag[1]:
+            link = len(open_elements) if not closing and not _TARGET.match(attributes) else 0
+        if name == "br":
             parts.append(" ")
             linked.append(" ")
         opens = bool(name) and not closing and name not in _VOID
@@ -94,7 +109,7 @@ def blocks(page: str) -> Iterator[Block]:
         if opens:
             if element == "p" and name in _BLOCKS:
                 open_elements.pop()  # a paragraph ends where the next block starts
-            inside = _place(name, tag[4], open_elements[-1][1], seen_article)
+            inside = _place(name, attributes, open_elements[-1][1], seen_article)
         if name not in _BLOCKS and inside == place and all(name != n for n, _ in open_elements):
             continue
         ended = block(element, place)

@@ -57,6 +57,14 @@ def test_links_inside_an_article():
     assert main_text("<main><ul><li><a href=/1>One</a><li><a href=/2>Two</a></ul></main>") == "One\n\nTwo"
 
 
+def test_silent_elements_end_where_they_should():
+    for silent in ('<svg class="x" />', "<math/>", "<svg><path d='M0'/><title>Icon</title></svg >", "<svg/><svg>Icon</svg>",
+                   "<!-->", '<i title="5" tall">', "<svg><svg class=menu>", "<title-bar></title-bar>", "<select-one>", "<svg>", "<object data=x>", "<noscript>",
+                   "<script data-a='>'>'<p>'</script>", "<style-guide></style-guide><style>p{}</style>"):
+        assert main_text(f"<article><p>First.</p>{silent}<p>Last.</p></article>") == "First.\n\nLast.", silent
+    assert main_text("<article><p>First.</p><script>'<p>Last.</p>'") == "First."
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "plain text"), (None, "u", "<p>a<"), (3, "u", "<article>" + "<p>x" * 3000)]
     rows = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string").selectExpr("*", "1 text")).collect()
