@@ -106,7 +106,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats
     """How often the mix takes each document.
 
     Sources in code-point order (null last) carry ``weights`` in turn. Returns, per row of
-    ``docs`` (``doc_id``, ``text``, ``source``; others are ignored), ``key, doc_id, size,
+    ``docs`` (``doc_id``, ``text``, ``source``; others are ignored), ``key, doc_id, source, size,
     source_size, target, times``: its words, its source's words and target, and how often it
     is taken, 0 to ``max_repeats``. Null and empty texts have size 0; copies of a row are
     documents of their own. Totals per source (one row each) pass through Spark's driver.
@@ -143,7 +143,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats
               .select(*group, F.coalesce(F.sum("in_range").over(before), F.lit(0)).alias("before")))
     rank = F.row_number().over(Window.partitionBy(*group).orderBy("draw", "key"))
     ranked = _with(placed.where("more > 0").withColumn("rank", rank), ranges, *group)
-    columns = ["key", "doc_id", "size", "source_size", "target"]
+    columns = ["key", "doc_id", "source", "size", "source_size", "target"]
     return (placed.where("more = 0").select(*columns, F.col("every").cast("int").alias("times"))
             .unionByName(ranked.select(*columns, (F.col("every") + (F.col("before") + F.col("rank") <= F.col("more"))
                                                   .cast("int")).cast("int").alias("times"))))
@@ -160,10 +160,25 @@ def _with(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, each repeated as often as ``mix_sources`` takes it. Copies of a
-    row, equal in id and text, each appear their mean number of times, rounded."""
-    times = (mix_sources(docs, **options).groupBy(F.col("key").alias("_mix_key"))
-             .agg(F.round(F.avg("times")).cast("int").alias("_mix_times")).where("_mix_times > 0"))
+    row, equal in id, text and source, share their repeats as evenly as whole rows can."""
+    times = stored(mix_sources(docs, **options).groupBy(F.xxhash64("key", "source").alias("_mix_key"))
+                   .agg(F.expr("cast(sum(times) div count(1) as int)").alias("_mix_times"),
+                        F.expr("sum(times) % count(1)").alias("_mix_more")))
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    return (docs.select(*columns, row_key().alias("_mix_key")).join(times, "_mix_key")
-            .select(*columns, F.explode(F.sequence(F.lit(1), "_mix_times")).alias("_mix_nth"))
-            .select(*columns))
+    rows = docs.select(*columns, F.xxhash64(row_key(), "source").alias("_mix_key"))
+    every = (rows.join(times.where("_mix_times > 0").drop("_mix_more"), "_mix_key")
+             .select(*columns, F.explode(F.sequence(F.lit(1), "_mix_times")).alias("_mix_nth"))
+             .select(*columns))
+    uneven = times.where("_mix_more > 0").drop("_mix_times")
+    if uneven.isEmpty():
+        return every
+
+    # Some copies appear once more. Those of one input partition are ranked together.
+    copies = stored(rows.withColumn("_mix_part", F.spark_partition_id()).join(uneven, "_mix_key"))
+    group = ["_mix_key", "_mix_part"]
+    before = Window.partitionBy("_mix_key").orderBy("_mix_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (copies.groupBy(*group).agg(F.count(F.lit(1)).alias("_mix_in_part"))
+             .select(*group, F.coalesce(F.sum("_mix_in_part").over(before), F.lit(0)).alias("_mix_before")))
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.lit(1)))
+    return every.union(copies.withColumn("_mix_rank", rank).join(parts, group)
+                             .where("_mix_before + _mix_rank <= _mix_more").select(*columns))

@@ -73,6 +73,17 @@ def test_mixed_rows_keep_their_columns(spark):
     assert Counter(r.doc_id for r in out.collect()) == Counter({k: v for k, v in times.items() if v})
 
 
+def test_copies_of_a_row_share_their_repeats(spark):
+    made = [(1, "one two three", "a", str(i)) for i in range(50)] + [(1, "one two three", "b", str(i)) for i in range(40)]
+    docs = spark.createDataFrame(made + [(2, "one two", "c", "0")] * 10, SCHEMA).repartition(5)
+    times = Counter()
+    for r in mix_sources(docs, weights=(1, 4, 1)).collect():
+        times[r.doc_id, r.source] += r.times
+    out = mixed(docs, weights=(1, 4, 1)).collect()
+    assert 0 < times[1, "a"] < 25 and Counter((r.doc_id, r.source) for r in out) == times
+    assert max(Counter(r.times for r in out if r.source == "a").values()) == 1
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert mix_sources(empty).collect() == [] and mixed(empty).collect() == []
