@@ -10,11 +10,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm import bpe, html_text, jaccard_join
+from churnscope.llm import bpe, exact_search, html_text, jaccard_join
 from churnscope.llm import line_dedup as lines
 from churnscope.llm import mixing, quality
 from churnscope.llm import substring_dedup as substrings
-from churnscope.llm import token_files, toxicity, vector_search
+from churnscope.llm import token_files, toxicity, vector_codes, vector_search, whitening
+from churnscope.llm.tables import stored
 from churnscope.session import work_dir
 
 
@@ -109,3 +110,29 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.score(docs, toxicity_model(spark, docs, tables_dir)).select(
         "doc_id", _held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as eight indexes of codebook entries, with its error, the errors of all
+    embeddings with its label, and a digest of the codebooks."""
+    found = vector_codes.compress(_table(spark, tables_dir, "embeddings"), keep=("vec_id", "label"))
+    rows = stored(found.rows)
+    by_label = rows.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    numbers = ",".join(str(n) for book in found.codebooks for entry in book for n in entry)
+    return (rows.join(by_label, F.col("label").eqNullSafe(F.col("of_label")))
+            .select("vec_id", F.array_join(F.transform("code", lambda i: F.lower(F.lpad(F.hex(i), 2, "0"))), "").alias("code"),
+                    "error", "label_error", F.sha2(F.lit(numbers), 256).alias("codebooks_sha256")))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding, one row each, fitted on distinct
+    embeddings."""
+    found = whitening.whiten(_table(spark, tables_dir, "embeddings"), components=4)
+    return found.select("vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+        F.get("explained", "at").alias("explained"), "identity_error")
+
+
+def exact_embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 embeddings with the largest whole-number inner product, for every fiftieth."""
+    return exact_search.search(_table(spark, tables_dir, "embeddings"), every=50, k=5)
