@@ -64,12 +64,17 @@ def subscription_versions(subscriptions: DataFrame, changes: DataFrame) -> DataF
     return snap.unionByName(feed)
 
 
-def last_versions(versions: DataFrame) -> DataFrame:
+def with_stored_changes(versions: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """``versions`` and the changes among ``stored`` ones; stored snapshot rows are outdated."""
+    return versions.unionByName(stored.where("_kind = 1").select(versions.columns)) if stored else versions
+
+
+def last_versions(versions: DataFrame, *per: str) -> DataFrame:
     """The last of each subscription's ``versions`` by (time, snapshot before change,
-    change_id), with the same columns. Deletions stay, so that older changes which arrive
-    later find them. Repeated versions make no difference."""
+    change_id), with the same columns, or the last for each value of ``per``. Deletions stay,
+    so that older changes which arrive later find them. Repeated versions make no difference."""
     last = F.max(F.struct("time", "_kind", "change_id", "op", *ROW_COLUMNS)).alias("_l")
-    return versions.groupBy("subscription_id").agg(last).select("subscription_id", "_l.*")
+    return versions.groupBy("subscription_id", *(F.col(c).alias(f"_per{c}") for c in per)).agg(last).select("subscription_id", "_l.*")
 
 
 def current_subscriptions(last: DataFrame) -> DataFrame:
@@ -93,7 +98,7 @@ def version_history(versions: DataFrame) -> DataFrame:
     ``versions`` has the columns of ``subscription_versions``. Redelivered copies of a
     change are dropped inside the per-subscription window, so the job uses one shuffle
     on ``subscription_id``. The result keeps the ordering keys and full row values, so
-    it can later be extended with new changes (``extend_version_history``).
+    it can later be extended with new changes (``with_stored_changes``).
     """
     order = Window.partitionBy("subscription_id").orderBy("time", "_kind", "change_id")
     repeated = F.coalesce(
@@ -128,23 +133,6 @@ def subscription_version_history(subscriptions: DataFrame, changes: DataFrame) -
     return history_view(version_history(subscription_versions(subscriptions, changes)))
 
 
-def extend_version_history(history: DataFrame, versions: DataFrame) -> DataFrame:
-    """A stored history (as returned by ``version_history``) extended with those of
-    ``versions`` that it lacks.
-
-    Only subscriptions with new versions are renumbered; the others pass through.
-    """
-    h, v = history.alias("h"), versions.alias("v")
-    same = F.expr("h.subscription_id = v.subscription_id and h.time <=> v.time and h._kind = v._kind "
-                  "and h.change_id <=> v.change_id")
-    new = v.join(h, same, "left_anti")
-    touched = new.select("subscription_id").distinct()
-    keep = history.join(touched, "subscription_id", "left_anti")
-    old = history.join(touched, "subscription_id", "left_semi").select(versions.columns)
-    redone = version_history(old.unionByName(new))
-    return keep.unionByName(redone.select(*keep.columns))
-
-
 def subscription_cohort_retention(subscriptions: DataFrame, last_month: str | dt.date) -> DataFrame:
     """Share of each monthly signup cohort still subscribed in each later month.
 

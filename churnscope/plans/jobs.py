@@ -109,26 +109,34 @@ def ingest_activity_logs(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.parquet(target)
 
 
+def _merged(spark: SparkSession, target: str, batch_id: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """The table that ``merge`` makes of the last one committed at ``target`` (None at first).
+
+    It is committed as a new folder ``<seq>-<batch_id>``. A batch that gave the last table is not
+    merged again, and an interrupted merge leaves no committed folder, so a rerun redoes it from
+    the previous one.
+    """
+    committed = [d for d in store.list_dirs(spark, target) if store.is_committed(spark, f"{target}/{d}")]
+    if not committed or committed[-1].split("-", 1)[1] != batch_id:
+        merged = merge(spark.read.parquet(f"{target}/{committed[-1]}") if committed else None)
+        committed.append(f"{len(committed) + 1:06d}-{batch_id}")
+        store.write_parquet(merged, f"{target}/{committed[-1]}")
+    return spark.read.parquet(f"{target}/{committed[-1]}")
+
+
 def merge_subscription_changes(spark: SparkSession, snapshot: DataFrame, changes: DataFrame,
                                target: str, batch_id: str) -> DataFrame:
     """Merge a snapshot and one batch of the change feed into the stored subscriptions at
     ``target`` and return the current table.
 
-    Each merge is committed as a new folder ``<seq>-<batch_id>`` with the last version of
-    every subscription, deletions included, so that changes may arrive in any order and more
-    than once. A batch already committed is not applied again, and an interrupted merge
-    leaves no committed folder, so a rerun redoes it from the previous one.
+    Stored are the snapshot and the last change of every subscription, deletions included, so
+    that changes may arrive in any order and more than once. A new snapshot replaces the stored
+    one: rows that it lacks are gone, unless a change holds them.
     """
-    committed = [d for d in store.list_dirs(spark, target)
-                 if store.is_committed(spark, f"{target}/{d}")]
-    if any(d.split("-", 1)[1] == batch_id for d in committed):
-        return subs_ops.current_subscriptions(spark.read.parquet(f"{target}/{committed[-1]}"))
     versions = subs_ops.subscription_versions(snapshot, changes)
-    if committed:
-        versions = versions.unionByName(spark.read.parquet(f"{target}/{committed[-1]}"))
-    folder = f"{target}/{len(committed) + 1:06d}-{batch_id}"
-    store.write_parquet(subs_ops.last_versions(versions), folder)
-    return subs_ops.current_subscriptions(spark.read.parquet(folder))
+    stored = _merged(spark, target, batch_id, lambda old: subs_ops.last_versions(
+        subs_ops.with_stored_changes(versions, old), "_kind"))
+    return subs_ops.current_subscriptions(subs_ops.last_versions(stored))
 
 
 def apply_subscription_changes(spark: SparkSession, tables_dir: str,
@@ -144,22 +152,11 @@ def apply_subscription_changes(spark: SparkSession, tables_dir: str,
 
 def update_version_history(spark: SparkSession, snapshot: DataFrame, changes: DataFrame,
                            target: str, batch_id: str) -> DataFrame:
-    """Write the subscription version table at ``target``, extending the last committed
-    one with the versions of ``snapshot`` and ``changes`` that it lacks (a batch is applied
-    once), and return the full history."""
-    committed = [d for d in store.list_dirs(spark, target)
-                 if store.is_committed(spark, f"{target}/{d}")]
-    if not any(d.split("-", 1)[1] == batch_id for d in committed):
-        versions = subs_ops.subscription_versions(snapshot, changes)
-        if committed:
-            stored = spark.read.parquet(f"{target}/{committed[-1]}")
-            history = subs_ops.extend_version_history(stored, versions)
-        else:
-            history = subs_ops.version_history(versions)
-        store.write_parquet(history, f"{target}/{len(committed) + 1:06d}-{batch_id}")
-        committed = [d for d in store.list_dirs(spark, target)
-                     if store.is_committed(spark, f"{target}/{d}")]
-    return spark.read.parquet(f"{target}/{committed[-1]}")
+    """Write the subscription version table at ``target``: the stored changes, those of
+    ``changes`` that it lacks, and ``snapshot`` in place of the stored one."""
+    versions = subs_ops.subscription_versions(snapshot, changes)
+    return _merged(spark, target, batch_id, lambda old: subs_ops.version_history(
+        subs_ops.with_stored_changes(versions, old)))
 
 
 def subscription_version_history(spark: SparkSession, tables_dir: str,

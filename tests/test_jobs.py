@@ -220,3 +220,19 @@ def test_churn_features_do_not_depend_on_the_churn_date(spark, sf0001):
     late = t.customers.where("churned_at >= '2025-06-02'")
     assert late.count() > 0
     assert features(late) == features(late.withColumn("churned_at", F.expr("churned_at + interval 40 days")))
+
+
+def test_a_new_snapshot_replaces_the_stored_one(spark, sf0001, tmp_path):
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    old, changes = (spark.read.parquet(table_path(sf0001, n)) for n in ("subscriptions", "subscription_changes"))
+    changes.write.parquet(f"{tables}/subscription_changes.parquet")
+    # Corrected without a new time, then half of the rows gone, then all rows back.
+    corrected = old.withColumn("mrr_usd", F.lit(1).cast("decimal(12,2)"))
+    for snapshot in (old, corrected, corrected.where("subscription_id % 2 = 0"), old):
+        snapshot.write.mode("overwrite").parquet(f"{tables}/subscriptions.parquet")
+        t = Tables(spark, tables)
+        for _ in range(2):
+            current = jobs.apply_subscription_changes(spark, tables, f"{out}/current")
+            history = jobs.subscription_version_history(spark, tables, f"{out}/history")
+            assert rows(current) == rows(subs_ops.apply_subscription_changes(t.subscriptions, t.subscription_changes))
+            assert rows(history) == rows(subs_ops.subscription_version_history(t.subscriptions, t.subscription_changes))
