@@ -15,4 +15,5 @@ SAME_AS = {"ingest_activity_logs": "normalize_activity", "stream_activity_ingest
 def reference_sql() -> dict[str, str]:
     """``{report name: SQL text}`` for every ``.sql`` file in this folder and its equals."""
     found = {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    found["stream_activity_sessions"] = f"SELECT * EXCLUDE (session_no) FROM ({found['activity_sessions']})"
     return found | {name: found[other] for name, other in SAME_AS.items()}

@@ -60,3 +60,10 @@ def write_once(df: DataFrame, path: str, inputs: str) -> bool:
     write_parquet(df, path)
     mark_inputs(df.sparkSession, path, inputs)
     return True
+
+
+def remove(spark: SparkSession, written: list[str]) -> None:
+    """Delete outputs that the caller itself has written in this run."""
+    for path in written:
+        fs, p = _fs(spark, path)
+        fs.delete(p, True)

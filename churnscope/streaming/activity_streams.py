@@ -2,9 +2,9 @@
 
 Raw documents arrive as Parquet files with the activity envelope schema, read in
 arrival (``ingested_at``) order. Each job keeps its progress in a checkpoint folder, so
-a restart resumes after the last committed micro-batch, and writes every micro-batch
-to a folder named after its batch id (replacing it), so a batch replayed after a crash
-is written once.
+a restart resumes after the last committed micro-batch. The typed documents of a batch go to a
+folder named after its batch id, so a batch replayed after a crash is written once; results per
+user, day or session go to a ``KeyedTable``, which holds one row for each.
 
 Redelivered copies of a document share its ``log_id``. Documents may arrive however late, so
 the ids seen are never forgotten: they are kept in the state store, which holds them on disk
@@ -20,6 +20,8 @@ from churnscope.functions.dates import day_text, utc_date
 from churnscope.operators import activity as act
 from churnscope.sources.activity import ENVELOPE
 from churnscope.sources import store
+from churnscope.streaming.keyed_table import KeyedTable, latest
+
 
 def _stream_path(spark: SparkSession, source: str) -> str:
     """The file source reads folders or glob patterns; a table landed as one file is
@@ -88,11 +90,15 @@ def ingest_stream(spark: SparkSession, source: str, out: str,
     table, quarantine = f"{out}/activity", f"{out}/quarantine"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        store.write_parquet(batch.where("is_object").select(*act.NORMALIZED_COLUMNS),
-                            _batch_path(table, batch_id))
-        store.write_parquet(batch.where(~F.col("is_object")).select(
-            "log_id", F.lit("unparseable_json").alias("reason"), "doc"),
-            _batch_path(quarantine, batch_id))
+        batch = batch.persist()
+        try:
+            store.write_parquet(batch.where("is_object").select(*act.NORMALIZED_COLUMNS),
+                                _batch_path(table, batch_id))
+            store.write_parquet(batch.where(~F.col("is_object")).select(
+                "log_id", F.lit("unparseable_json").alias("reason"), "doc"),
+                _batch_path(quarantine, batch_id))
+        finally:
+            batch.unpersist()
 
     docs = _distinct(_parsed_narrow(read_arrivals(spark, source, max_files_per_trigger)))
     _run(docs.writeStream.foreachBatch(write_batch), f"{out}/_checkpoint")
@@ -102,61 +108,50 @@ def ingest_stream(spark: SparkSession, source: str, out: str,
     return stored.drop("batch")
 
 
+def _kept(query_builder, table: KeyedTable, checkpoint: str) -> DataFrame:
+    """Run a stream of changed rows into ``table`` and return the table."""
+    _run(query_builder.foreachBatch(table.write), checkpoint)
+    table.fold()
+    return table.read()
+
+
+def _added_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("feature", "date").agg(F.sum("DAU").cast("long").alias("DAU"))
+
+
 def feature_daily_users_stream(spark: SparkSession, source: str, out: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain daily active users per feature. The state holds each distinct
     (feature, day, user) once, so every micro-batch adds the users that are new for
-    their day, late documents included; the table sums these increments per day."""
-    deltas = f"{out}/increments"
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        inc = batch.groupBy("feature", "date").agg(F.count("user_id").alias("new_users"))
-        store.write_parquet(inc, _batch_path(deltas, batch_id))
-
+    their day, late documents included; the table adds them up per day."""
     # Copies of a document add the same triple, so no log_id state is needed here.
     docs = _objects(read_arrivals(spark, source, max_files_per_trigger))
     triples = (docs.where("has_feature")
                .select("feature", day_text(utc_date(F.col("event_time"))).alias("date"),
                        "user_id")
                .dropDuplicates(["feature", "date", "user_id"]))
-    _run(triples.writeStream.outputMode("append").foreachBatch(write_batch),
-         f"{out}/_checkpoint")
-    stored = read_batches(spark, deltas)
-    if stored is None:
-        return spark.createDataFrame([], "feature string, date string, DAU bigint")
-    return (stored.groupBy("feature", "date")
-            .agg(F.sum("new_users").cast("long").alias("DAU")))
+    table = KeyedTable(spark, f"{out}/daily_users", "feature string, date string, DAU bigint", _added_up)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch.groupBy("feature", "date").agg(F.count("user_id").alias("DAU")), batch_id)
+
+    _run(triples.writeStream.outputMode("append").foreachBatch(count), f"{out}/_checkpoint")
+    table.fold()
+    return table.read()
+
+
+def _distinct_objects(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+    return _distinct(_objects(read_arrivals(spark, source, max_files_per_trigger)))
 
 
 def user_engagement_totals_stream(spark: SparkSession, source: str, out: str,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain per-user engagement totals: a streaming aggregation in update mode whose
-    changed rows are upserted per micro-batch; the stored table keeps, per user, the
-    row of the latest batch."""
-    updates = f"{out}/upserts"
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = batch.withColumn(
-            "engagement_score",
-            F.col("sessions") + F.lit(2) * F.col("feature_clicks") + F.col("total_duration") / 100)
-        store.write_parquet(scored, _batch_path(updates, batch_id))
-
-    docs = _distinct(_parsed_narrow(read_arrivals(spark, source, max_files_per_trigger))
-                     .where("is_object").select(*act.NORMALIZED_COLUMNS))
-    totals = (docs.groupBy("user_id")
-              .agg(F.count(F.lit(1)).alias("sessions"),
-                   F.count_if(F.col("event_type") == "feature_click").alias("feature_clicks"),
-                   F.sum("session_duration_sec").cast("double").alias("total_duration")))
-    _run(totals.writeStream.outputMode("update").foreachBatch(write_batch), f"{out}/_checkpoint")
-    stored = read_batches(spark, updates)
-    if stored is None:
-        return spark.createDataFrame(
-            [], "user_id string, sessions bigint, feature_clicks bigint, "
-                "total_duration double, engagement_score double")
-    latest = stored.groupBy("user_id").agg(F.max_by(
-        F.struct("sessions", "feature_clicks", "total_duration", "engagement_score"),
-        F.col("batch")).alias("_r"))
-    return latest.select("user_id", "_r.*")
+    changed rows are upserted into a table with one row per user."""
+    totals = act.user_engagement_totals(_distinct_objects(spark, source, max_files_per_trigger))
+    table = KeyedTable(spark, f"{out}/totals", "user_id string, sessions bigint, feature_clicks bigint, "
+                                               "total_duration double, engagement_score double", latest("user_id"))
+    return _kept(totals.writeStream.outputMode("update"), table, f"{out}/_checkpoint")
 
 
 def onboarding_progress_stream(spark: SparkSession, source: str, out: str,
@@ -165,29 +160,14 @@ def onboarding_progress_stream(spark: SparkSession, source: str, out: str,
     """Track the onboarding steps each user has completed, with the first and last
     step time. Per-user state (seen steps, earliest and latest time) lives in the
     streaming aggregation; each batch upserts the users it changed."""
-    updates = f"{out}/upserts"
-    ordered = F.array(*[F.lit(s) for s in steps])
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "user_id",
-            F.filter(ordered, lambda s: F.array_contains(F.col("_seen"), s)).alias("steps_done"),
-            "first_step_time", "last_step_time")
-        store.write_parquet(rows, _batch_path(updates, batch_id))
-
     # Seen steps and first/last times are unchanged by copies: no log_id state.
     docs = _objects(read_arrivals(spark, source, max_files_per_trigger))
+    seen = F.collect_set("event_type")
     progress = (docs.where(F.col("user_id").isNotNull() & F.col("event_type").isin(*steps))
                 .groupBy("user_id")
-                .agg(F.collect_set("event_type").alias("_seen"),
+                .agg(F.filter(F.array(*map(F.lit, steps)), lambda s: F.array_contains(seen, s)).alias("steps_done"),
                      F.min("event_time").alias("first_step_time"),
                      F.max("event_time").alias("last_step_time")))
-    _run(progress.writeStream.outputMode("update").foreachBatch(write_batch),
-         f"{out}/_checkpoint")
-    stored = read_batches(spark, updates)
-    if stored is None:
-        return spark.createDataFrame([], "user_id string, steps_done array<string>, "
-                                         "first_step_time timestamp, last_step_time timestamp")
-    latest = stored.groupBy("user_id").agg(F.max_by(
-        F.struct("steps_done", "first_step_time", "last_step_time"), F.col("batch")).alias("_r"))
-    return latest.select("user_id", "_r.*")
+    table = KeyedTable(spark, f"{out}/progress", "user_id string, steps_done array<string>, "
+                                                 "first_step_time timestamp, last_step_time timestamp", latest("user_id"))
+    return _kept(progress.writeStream.outputMode("update"), table, f"{out}/_checkpoint")

@@ -10,6 +10,7 @@ from churnscope.plans.jobs import run_key
 from churnscope.session import use_utc, work_dir
 from churnscope.sources.tables import table_path
 from churnscope.streaming import activity_streams as s
+from churnscope.streaming.session_stream import activity_sessions_stream
 
 
 def _setup(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None):
@@ -40,3 +41,9 @@ def stream_onboarding_progress(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     source, out = _setup(spark, tables_dir, "onboarding_progress", out_dir)
     return s.onboarding_progress_stream(spark, source, out)
+
+
+def stream_activity_sessions(spark: SparkSession, tables_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    source, out = _setup(spark, tables_dir, "activity_sessions", out_dir)
+    return activity_sessions_stream(spark, source, out)

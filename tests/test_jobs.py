@@ -15,7 +15,10 @@ from churnscope.plans import activity_reports, jobs, reports
 from churnscope.sources import store
 from churnscope.sources.export import read_dataset, write_dataset
 from churnscope.sources.tables import SCHEMAS, SchemaMismatch, Tables, conform, table_path
+from churnscope.operators.sessions import activity_sessions
 from churnscope.streaming import activity_streams as streams
+from churnscope.streaming.keyed_table import KeyedTable, latest
+from churnscope.streaming.session_stream import activity_sessions_stream
 from tests.compare import normalize
 
 
@@ -105,10 +108,10 @@ def test_streams_survive_restarts_and_redelivery(spark, sf001, tmp_path):
     landing = str(tmp_path / "landing")
     staged = str(tmp_path / "staged")
     _split_arrivals(spark, sf001, staged)
-    out = {name: str(tmp_path / name) for name in ("ingest", "dau", "totals", "steps")}
+    out = {name: str(tmp_path / name) for name in ("ingest", "dau", "totals", "steps", "sessions")}
     runners = {"ingest": streams.ingest_stream, "dau": streams.feature_daily_users_stream,
                "totals": streams.user_engagement_totals_stream,
-               "steps": streams.onboarding_progress_stream}
+               "steps": streams.onboarding_progress_stream, "sessions": activity_sessions_stream}
     results = {}
     for i in range(4):
         # Each arrival lands as new files; the second arrival also redelivers the first.
@@ -121,6 +124,10 @@ def test_streams_survive_restarts_and_redelivery(spark, sf001, tmp_path):
     assert rows(results["ingest"]) == rows(a)
     assert rows(results["dau"]) == rows(act.feature_daily_users(a))
     assert rows(results["totals"]) == rows(act.user_engagement_totals(a))
+    assert rows(results["sessions"]) == rows(activity_sessions(a).drop("session_no"))
+    # The stored tables themselves hold one row per key after all restarts.
+    stored = spark.read.parquet(f"{out['totals']}/totals/table/{store.list_dirs(spark, out['totals'] + '/totals/table')[-1]}")
+    assert rows(stored) == rows(results["totals"])
     steps = (a.where(F.col("user_id").isNotNull() & F.col("event_type").isin(*act.ONBOARDING_STEPS))
              .groupBy("user_id").agg(F.min("event_time"), F.max("event_time")))
     assert results["steps"].count() == steps.count()
@@ -236,3 +243,36 @@ def test_a_new_snapshot_replaces_the_stored_one(spark, sf0001, tmp_path):
             history = jobs.subscription_version_history(spark, tables, f"{out}/history")
             assert rows(current) == rows(subs_ops.apply_subscription_changes(t.subscriptions, t.subscription_changes))
             assert rows(history) == rows(subs_ops.subscription_version_history(t.subscriptions, t.subscription_changes))
+
+
+def test_late_events_join_and_correct_sessions(spark, tmp_path):
+    # Made-up events of one user, minutes after midnight: two sessions, then events that extend
+    # the first, and one that joins both.
+    def arrive(batch, minutes):
+        docs = [(f"{batch}-{m}", '{"member_id": 7, "session_duration_sec": 1, "timestamp": "2026-01-01T%02d:%02d:00Z"}' % divmod(m, 60),
+                 dt.datetime(2026, 1, 1, 2 + batch)) for m in minutes]
+        spark.createDataFrame(docs, SCHEMAS["user_activity_logs"]).write.parquet(f"{tmp_path}/landing/{batch}")
+        found = activity_sessions_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/out").orderBy("session_start").collect()
+        return [((r.session_start - dt.datetime(2026, 1, 1)).seconds // 60, (r.session_end - r.session_start).seconds // 60, r.events)
+                for r in found]
+
+    assert arrive(0, [10, 100]) == [(10, 0, 1), (100, 0, 1)]
+    assert arrive(1, [0, 40]) == [(0, 40, 3), (100, 0, 1)]
+    assert arrive(2, [70]) == [(0, 100, 5)]
+    assert arrive(3, [290]) == [(0, 100, 5), (290, 0, 1)]
+    stored = spark.read.parquet(f"{tmp_path}/out/sessions/table/batch=000000003").orderBy("session_start")
+    assert [r.is_final for r in stored.collect()] == [True, False]
+
+
+def test_keyed_table_folds_each_batch_once(spark, tmp_path):
+    schema = "id int, value string"
+    table = KeyedTable(spark, f"{tmp_path}/t", schema, latest("id"), fold_after=2)
+    for batch, changed in enumerate([[(1, "a"), (2, "a")], [(2, "b")], [(None, "c")]]):
+        table.write(spark.createDataFrame(changed, schema), batch)
+    assert rows(table.read()) == [(1, "a"), (2, "b")]
+    # Another run folds what is left; a batch that is written again changes nothing.
+    again = KeyedTable(spark, f"{tmp_path}/t", schema, latest("id"))
+    again.fold()
+    again.write(spark.createDataFrame([(1, "old")], schema), 2)
+    again.fold()
+    assert rows(again.read()) == [(1, "a"), (2, "b"), (None, "c")]
