@@ -6,8 +6,10 @@ product with their centres, and leaves are visited in the order in which they co
 many leaves a query visits is calibrated: some vectors are searched exhaustively, and visits
 widen until the leaves visited hold the wanted share of their true neighbours.
 
-Vectors of a leaf are split into parts of limited size and meet their queries as a stream, so
-neither a popular leaf nor many queries have to fit into one task.
+Neighbouring leaves lie together in parts of limited size, and a large leaf in several. A query
+goes once to each part that holds leaves it visits and is compared with the whole part. Parts
+meet their queries as a stream, so neither a popular leaf nor many queries have to fit into one
+task.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from pyspark.sql import functions as F
 
 from churnscope.llm.tables import stored
 
-#: Vectors that a part of a leaf holds, about, and queries compared with it at once.
-PART, QUERIES = 4096, 256
+#: Vectors that a part holds, about, and queries compared with it at once.
+PART, QUERIES = 8192, 256
 
 
 class Tree:
@@ -65,6 +67,21 @@ class Tree:
                 open_nodes += self.children[at]
         return node
 
+    def parts(self, sizes: dict[int, int]) -> dict[int, range]:
+        """The parts that hold each leaf's vectors, given how many those are. Leaves share a part
+        with their neighbours in the tree."""
+        found, part, held, open_nodes = {}, 0, 0, [0]
+        while open_nodes:
+            node = open_nodes.pop()
+            open_nodes += self.children[node]
+            size = sizes.get(node, 0)
+            if size:
+                if held and held + size > PART:
+                    part, held = part + 1, 0
+                found[node] = range(part, part + -(-size // PART))
+                part, held = found[node][-1], held + size
+        return found
+
     def best_first(self, query: np.ndarray, visits: int) -> list[int]:
         """The first ``visits`` leaves, most promising branch first."""
         nearness, leaves, queue = self.centres @ query, [], [(0.0, 0)]
@@ -161,37 +178,35 @@ def search(vectors: DataFrame, column: str = "embedding", every: int = 20, k: in
     visits = _calibrated_visits(telling, tree.value, asked, asked_ids, k, recall) if len(asked_ids) else 0
 
     sizes = {r.leaf: r["count"] for r in telling.groupBy("leaf").count().collect()}
-    parts = {leaf: n // PART + 1 for leaf, n in sizes.items()}
+    parts = tree.value.parts(sizes)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, leaf, part = [], [], []
+            rows, part = [], []
             for row, query in enumerate(_matrix(batch.column("vector")) if batch.num_rows else []):
-                held, order = 0, tree.value.best_first(query, len(sizes) * 2)
-                for nth, node in enumerate(order):
+                held, visited = 0, set()
+                for nth, node in enumerate(tree.value.best_first(query, len(tree.value.centres))):
                     if nth >= visits and held > k:
                         break
                     held += sizes.get(node, 0)
-                    for i in range(parts.get(node, 0)):
-                        rows.append(row)
-                        leaf.append(node)
-                        part.append(i)
+                    visited.update(parts.get(node, ()))
+                rows += [row] * len(visited)
+                part += visited
             taken = batch.take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(leaf, pa.int64()), pa.array(part, pa.int64()), taken.column("vec_id"), taken.column("vector")],
-                ["leaf", "part", "vec_id", "vector"])
+            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), taken.column("vec_id"), taken.column("vector")],
+                                             ["part", "vec_id", "vector"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, ids, held = None, [], []
         for batch in batches:
-            place = np.stack([batch.column(c).to_numpy() for c in ("leaf", "part", "asks")], 1)
+            place = np.stack([batch.column(c).to_numpy() for c in ("part", "asks")], 1)
             cuts = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]).any(1), True]) if len(place) else []
             for begin, end in zip(cuts, cuts[1:]):
                 numbers = batch.column("vec_id").slice(begin, end - begin).to_numpy()
                 matrix = _matrix(batch.column("vector").slice(begin, end - begin))
-                if at != tuple(place[begin, :2]):
-                    at, ids, held = tuple(place[begin, :2]), [], []
-                if not place[begin, 2]:
+                if at != place[begin, 0]:
+                    at, ids, held = place[begin, 0], [], []
+                if not place[begin, 1]:
                     ids.append(numbers)
                     held.append(matrix)
                 elif ids:
@@ -199,12 +214,13 @@ def search(vectors: DataFrame, column: str = "embedding", every: int = 20, k: in
                     for some in range(0, len(numbers), QUERIES):
                         yield _table(nearest_of(matrix[some:some + QUERIES], numbers[some:some + QUERIES], held[0], ids[0], k))
 
-    count = F.create_map(*[F.lit(x) for pair in parts.items() for x in pair])
-    stored_parts = telling.select("leaf", F.pmod(F.xxhash64("vec_id"), count[F.col("leaf")]).alias("part"),
-                                  F.lit(0).alias("asks"), "vec_id", "vector")
-    asking = (queries.select("vec_id", "vector").mapInArrow(visit, "leaf long, part long, vec_id long, vector array<double>")
-              .select("leaf", "part", F.lit(1).alias("asks"), "vec_id", "vector"))
-    found = (stored_parts.unionByName(asking).repartition("leaf", "part").sortWithinPartitions("leaf", "part", "asks")
+    # One row per leaf of the tree.
+    places = spark.createDataFrame([(leaf, p[0], len(p)) for leaf, p in parts.items()], "leaf long, first long, count long")
+    stored_parts = telling.join(F.broadcast(places), "leaf").select(
+        (F.col("first") + F.pmod(F.xxhash64("vec_id"), "count")).alias("part"), F.lit(0).alias("asks"), "vec_id", "vector")
+    asking = (queries.select("vec_id", "vector").mapInArrow(visit, "part long, vec_id long, vector array<double>")
+              .select("part", F.lit(1).alias("asks"), "vec_id", "vector"))
+    found = (stored_parts.unionByName(asking).repartition("part").sortWithinPartitions("part", "asks")
              .mapInArrow(compare, _FOUND))
     return _best(found, k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 
