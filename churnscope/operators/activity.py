@@ -279,3 +279,18 @@ def approx_session_quartiles(activity: DataFrame, accuracy: int = 10_000) -> Dat
                     F.col("_q")[0].cast("double").alias("p25"),
                     F.col("_q")[1].cast("double").alias("p50"),
                     F.col("_q")[2].cast("double").alias("p75")))
+
+
+def daily_account_usage(documents: DataFrame, customers: DataFrame) -> DataFrame:
+    """Documents and their total duration per account, UTC day and feature, for documents that
+    have a time and a known account. Rows without a feature form one NULL feature.
+
+    Every row of ``documents`` counts. They are added up before the accounts are looked up, so a
+    busy account costs a row per day and feature there.
+    """
+    accounts = customers.select("customer_id", F.col("customer_id").cast("string").alias("customer_id_clean"))
+    return (documents.where("event_time is not null and customer_id_clean is not null")
+            .groupBy("customer_id_clean", utc_date(F.col("event_time")).alias("date"), "feature")
+            .agg(F.count(F.lit(1)).alias("sessions"), F.sum("session_duration_sec").cast("double").alias("session_duration_sec"))
+            .join(accounts, "customer_id_clean")
+            .select("customer_id", "date", "feature", "sessions", "session_duration_sec"))

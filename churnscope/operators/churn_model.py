@@ -8,8 +8,9 @@ account's last day of use, which is known for every account that is to be scored
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.dates import as_datetime, utc_date, utc_instant
 from churnscope.operators.subscriptions import latest_subscription_per_customer
+from churnscope.session import cut_lineage
 
 FEATURES = (
     "tenure_days", "usage_days", "usage_sessions", "usage_per_tenure_day",
@@ -82,18 +84,39 @@ def churn_features(customers: DataFrame, subscriptions: DataFrame, plans: DataFr
                       *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
 
 
-def churn_risk_scores(customers: DataFrame, subscriptions: DataFrame, plans: DataFrame,
-                      invoices: DataFrame, tickets: DataFrame, engagement: DataFrame,
-                      as_of, holdout_modulus: int = 5, reg_param: float = 0.01) -> DataFrame:
-    """Train on accounts with ``customer_id % holdout_modulus <> 0`` and score every
-    account with ``churn_probability`` in [0, 1]. Training is deterministic."""
-    feats = churn_features(customers, subscriptions, plans, invoices, tickets, engagement, as_of)
+def _fitted(feats: DataFrame, holdout_modulus: int, reg_param: float) -> PipelineModel:
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                            maxIter=200, probabilityCol="_p"),
     ])
-    model = pipeline.fit(feats.where(F.col("customer_id") % holdout_modulus != 0))
-    return model.transform(feats).select(
+    return pipeline.fit(feats.where(F.col("customer_id") % holdout_modulus != 0))
+
+
+def churn_risk_scores(customers: DataFrame, subscriptions: DataFrame, plans: DataFrame,
+                      invoices: DataFrame, tickets: DataFrame, engagement: DataFrame,
+                      as_of, holdout_modulus: int = 5, reg_param: float = 0.01) -> DataFrame:
+    """Train on accounts with ``customer_id % holdout_modulus <> 0`` and score every
+    account with ``churn_probability`` in [0, 1]. Training is deterministic."""
+    feats = cut_lineage(churn_features(customers, subscriptions, plans, invoices, tickets, engagement, as_of))
+    return _fitted(feats, holdout_modulus, reg_param).transform(feats).select(
         "customer_id", vector_to_array("_p")[1].cast("double").alias("churn_probability"))
+
+
+def churn_risk_drivers(customers: DataFrame, subscriptions: DataFrame, plans: DataFrame,
+                       invoices: DataFrame, tickets: DataFrame, engagement: DataFrame,
+                       as_of, holdout_modulus: int = 5, reg_param: float = 0.01) -> DataFrame:
+    """What drives ``churn_risk_scores``: per feature, how much one standard deviation more of it
+    adds to the log-odds of churn (``coefficient``), strongest first.
+
+    ``held_out_auc``, the same in every row, is the chance that the model ranks a churned account
+    above a retained one, among accounts it was not trained on.
+    """
+    feats = cut_lineage(churn_features(customers, subscriptions, plans, invoices, tickets, engagement, as_of))
+    model = _fitted(feats, holdout_modulus, reg_param)
+    held_out = model.transform(feats.where(F.col("customer_id") % holdout_modulus == 0))
+    auc = BinaryClassificationEvaluator(labelCol="label", numBins=0).evaluate(held_out)
+    rows = [(name, float(c), auc) for name, c in zip(FEATURES, model.stages[-1].coefficients)]
+    return (feats.sparkSession.createDataFrame(rows, "feature string, coefficient double, held_out_auc double")
+            .orderBy(F.desc(F.abs("coefficient")), "feature"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.operators.revenue import paid_totals
 from churnscope.session import cut_lineage
 
 
@@ -57,3 +58,36 @@ def duplicate_account_clusters(pairs: DataFrame) -> DataFrame:
     return (comp.join(sizes, "component")
             .select(F.col("node").alias("customer_id"), F.col("component").alias("cluster_id"),
                     F.col("cluster_size").cast("long").alias("cluster_size")))
+
+
+def account_survivors(customers: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``customer_id, survivor_id``: for every account, the smallest account that a chain of
+    ``pairs`` (``customer_id_1``, ``customer_id_2``) leads to, itself included."""
+    found = connected_components(pairs, "customer_id_1", "customer_id_2").withColumnRenamed("node", "customer_id")
+    return (customers.select("customer_id").join(found, "customer_id", "left")
+            .select("customer_id", F.coalesce("component", "customer_id").alias("survivor_id")))
+
+
+def under_survivors(rows: DataFrame, survivors: DataFrame) -> DataFrame:
+    """``rows`` with the ``customer_id`` of merged accounts replaced by that of their survivor."""
+    moved = survivors.where("customer_id != survivor_id").withColumnRenamed("customer_id", "_old")
+    return (rows.join(moved, F.col("customer_id") == F.col("_old"), "left")
+            .withColumn("customer_id", F.coalesce("survivor_id", "customer_id")).select(rows.columns))
+
+
+def merged_accounts(customers: DataFrame, survivors: DataFrame, subscriptions: DataFrame, invoices: DataFrame,
+                    tickets: DataFrame) -> DataFrame:
+    """One row per surviving account: how many accounts it stands for, their subscriptions,
+    tickets and paid revenue, and whether all of them have churned. The last three tables have
+    their rows under the survivors."""
+    group = (customers.join(survivors, "customer_id").groupBy("survivor_id")
+             .agg(F.max(F.when(F.col("customer_id") == F.col("survivor_id"), F.col("company_name"))).alias("company_name"),
+                  F.count(F.lit(1)).alias("merged_accounts"), F.every(F.col("churned_at").isNotNull()).alias("churned"))
+             .withColumnRenamed("survivor_id", "customer_id"))
+    for name, rows in (("subscriptions", subscriptions), ("tickets", tickets)):
+        group = group.join(rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias(name)), "customer_id", "left")
+    return group.join(paid_totals(invoices), "customer_id", "left").select(
+        "customer_id", "company_name", "merged_accounts",
+        F.coalesce("subscriptions", F.lit(0)).cast("long").alias("subscriptions"),
+        F.coalesce("tickets", F.lit(0)).cast("long").alias("tickets"),
+        F.coalesce("paid_total_usd", F.lit(0)).cast("decimal(18,2)").alias("paid_total_usd"), "churned")

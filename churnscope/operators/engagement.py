@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.functions.dates import utc_instant
 from churnscope.functions.numeric import pct_round, student_t_two_sided
 from churnscope.operators.ranking import interpolated_quantiles
 
@@ -183,21 +184,20 @@ def analysis_dataset(customers: DataFrame, subscriptions: DataFrame, plans: Data
         "total_duration", "total_sessions", "engagement_score", "segment")
 
 
-def study_customers(customers: DataFrame, subscriptions: DataFrame, plans: DataFrame,
-                    engagement: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The analysis dataset reduced to what its summaries need, without the fan-out:
-    ``(tier_rows, customer_rows)`` — distinct (customer, tier, churn flag) and one row
-    per scored customer with segment, churn flag and score."""
+def study_tiers(customers: DataFrame, subscriptions: DataFrame, plans: DataFrame, engagement: DataFrame) -> DataFrame:
+    """``customer_id, plan_tier, churn_flag`` of the analysis dataset, without its fan-out: the
+    tiers of every account that has a subscription and usage."""
+    return (account_subscription_extract(customers, subscriptions, plans)
+            .select("customer_id", "plan_tier", F.col("churned_at").isNotNull().cast("int").alias("churn_flag"))
+            .join(engagement.select("customer_id").distinct(), "customer_id", "left_semi"))
+
+
+def study_customers(customers: DataFrame, subscriptions: DataFrame, plans: DataFrame, engagement: DataFrame) -> DataFrame:
+    """The accounts of the analysis dataset, one row each: segment, churn flag and score."""
     extract = account_subscription_extract(customers, subscriptions, plans)
     segments = engagement_segments(_scored(extract, engagement, False).drop("_merged_rows"))
-    flags = customers.select("customer_id",
-                             F.col("churned_at").isNotNull().cast("int").alias("churn_flag"))
-    per_customer = segments.join(flags, "customer_id").select(
-        "customer_id", "segment", "churn_flag", "engagement_score")
-    tier_rows = (extract.select("customer_id", "plan_tier",
-                                F.col("churned_at").isNotNull().cast("int").alias("churn_flag"))
-                 .join(segments.select("customer_id"), "customer_id"))
-    return tier_rows, per_customer
+    flags = customers.select("customer_id", F.col("churned_at").isNotNull().cast("int").alias("churn_flag"))
+    return segments.join(flags, "customer_id").select("customer_id", "segment", "churn_flag", "engagement_score")
 
 
 def churn_by_tier(dataset: DataFrame) -> DataFrame:
@@ -244,3 +244,23 @@ def activity_trend(engagement: DataFrame, grain: str = "day") -> DataFrame:
     return (engagement.groupBy(key)
             .agg(F.sum("sessions").cast("long").alias("sessions"),
                  F.count_distinct("customer_id").alias("active_customers")))
+
+
+def feature_churn_comparison(customers: DataFrame, engagement: DataFrame, split_day: str) -> DataFrame:
+    """Per feature, later churn of the accounts that had used it by ``split_day`` against that of
+    all others, among accounts that were active and had any usage by then.
+
+    The accounts without a feature are what is left of all accounts, so none are listed for it.
+    """
+    used = (engagement.where(F.col("date") < F.lit(split_day).cast("date")).select("customer_id", "feature").distinct()
+            .join(customers.where(F.col("churned_at").isNull() | (F.col("churned_at") >= utc_instant(split_day)))
+                  .select("customer_id", F.col("churned_at").isNotNull().alias("_churned")), "customer_id"))
+    counts = F.count(F.lit(1)), F.count_if("_churned")
+    everyone = used.select("customer_id", "_churned").distinct().agg(counts[0].alias("_all"), counts[1].alias("_all_churned"))
+    per_feature = (used.where("feature is not null").groupBy("feature")
+                   .agg(counts[0].alias("users"), counts[1].alias("churned_users")))
+    return (per_feature.crossJoin(F.broadcast(everyone))
+            .select("*", (F.col("_all") - F.col("users")).alias("others"),
+                    (F.col("_all_churned") - F.col("churned_users")).alias("churned_others"))
+            .select("feature", "users", "churned_users", pct_round(F.col("churned_users"), F.col("users")).alias("user_churn_pct"),
+                    "others", "churned_others", pct_round(F.col("churned_others"), F.col("others")).alias("other_churn_pct")))

@@ -11,6 +11,7 @@ report's definition counts a fan-out, the multiplicity is carried as a number.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,6 +45,34 @@ def recent_ticket_counts(customers: DataFrame, tickets: DataFrame, as_of,
                     .alias("tickets_6m")))
 
 
+def plan_measures(active: DataFrame, ticket_counts: DataFrame, months: int, by: Sequence[str] = (),
+                  correct_fanout: bool = False) -> DataFrame:
+    """The measures of ``plan_health`` per plan and ``by``, from active subscriptions and the
+    tickets ``_t`` of each customer, both for the same ``by``."""
+    per_customer = (active.groupBy("plan_id", "customer_id", *by)
+                    .agg(F.sum("mrr_usd").alias("_mrr"), F.count("mrr_usd").alias("_nmrr"),
+                         F.count(F.lit(1)).alias("_subs"))
+                    .join(ticket_counts, ["customer_id", *by], "left")
+                    .withColumn("_t", F.coalesce("_t", F.lit(0))))
+    if correct_fanout:
+        weight = F.lit(1)
+        tickets_expr = F.sum("_t")
+    else:
+        weight = F.greatest(F.col("_t"), F.lit(1))
+        tickets_expr = F.sum(F.col("_t") * F.col("_subs"))
+    per_plan = per_customer.groupBy("plan_id", *by).agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.sum(F.col("_mrr") * weight).alias("_wmrr"),
+        F.sum(F.col("_nmrr") * weight).alias("_wn"),
+        tickets_expr.alias("_tickets"))
+    return per_plan.select(
+        "plan_id", *by,
+        F.col("active_customers").cast("long").alias("active_customers"),
+        div_round(F.col("_wmrr"), F.col("_wn")).alias("avg_mrr_usd"),
+        div_round(F.col("_tickets"), F.col("active_customers") * F.lit(months))
+        .alias("ticket_rate_per_customer_per_month"))
+
+
 def plan_health(subscriptions: DataFrame, plans: DataFrame, tickets: DataFrame, as_of,
                 months: int = 6, correct_fanout: bool = False) -> DataFrame:
     """Per plan over the last ``months``: active customers, mean MRR and support tickets
@@ -65,28 +94,9 @@ def plan_health(subscriptions: DataFrame, plans: DataFrame, tickets: DataFrame,
               .join(_plans(plans), "plan_id"))
     ticket_counts = (tickets.where(F.col("created_at") >= utc_instant(lo))
                      .groupBy("customer_id").agg(F.count("ticket_id").alias("_t")))
-    per_customer = (active.groupBy("plan_id", "customer_id")
-                    .agg(F.sum("mrr_usd").alias("_mrr"), F.count("mrr_usd").alias("_nmrr"),
-                         F.count(F.lit(1)).alias("_subs"))
-                    .join(ticket_counts, "customer_id", "left")
-                    .withColumn("_t", F.coalesce("_t", F.lit(0))))
-    if correct_fanout:
-        weight = F.lit(1)
-        tickets_expr = F.sum("_t")
-    else:
-        weight = F.greatest(F.col("_t"), F.lit(1))
-        tickets_expr = F.sum(F.col("_t") * F.col("_subs"))
-    per_plan = per_customer.groupBy("plan_id").agg(
-        F.count(F.lit(1)).alias("active_customers"),
-        F.sum(F.col("_mrr") * weight).alias("_wmrr"),
-        F.sum(F.col("_nmrr") * weight).alias("_wn"),
-        tickets_expr.alias("_tickets"))
-    out = per_plan.join(_plans(plans, "plan_name", "plan_tier"), "plan_id").select(
-        "plan_name", "plan_tier",
-        F.col("active_customers").cast("long").alias("active_customers"),
-        div_round(F.col("_wmrr"), F.col("_wn")).alias("avg_mrr_usd"),
-        div_round(F.col("_tickets"), F.col("active_customers") * F.lit(months))
-        .alias("ticket_rate_per_customer_per_month"))
+    out = plan_measures(active, ticket_counts, months, correct_fanout=correct_fanout).join(
+        _plans(plans, "plan_name", "plan_tier"), "plan_id").select(
+        "plan_name", "plan_tier", "active_customers", "avg_mrr_usd", "ticket_rate_per_customer_per_month")
     return out.orderBy(F.desc_nulls_first("avg_mrr_usd"))
 
 

@@ -1,6 +1,6 @@
 """Jobs that write their results: loading the account tables, ingesting activity,
-merging the subscription change feed, exporting the analysis dataset, and the three
-report runs.
+turning exported activity into daily usage, merging duplicate accounts and the subscription
+change feed, exporting the analysis dataset, and the three report runs.
 
 Every job writes below a folder of its own for each tables folder, inside the shared
 checkpoint folder of the session (``spark.checkpoint.dir``), unless ``out_dir`` is given.
@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from churnscope.operators import activity as act
 from churnscope.operators import engagement as eng
-from churnscope.operators import matching, revenue
+from churnscope.operators import clusters, matching, revenue
 from churnscope.operators import subscriptions as subs_ops
 from churnscope.plans import activity_reports, reports
 from churnscope.session import use_utc, work_dir
 from churnscope.sources import store
-from churnscope.sources.activity import read_activity
+from churnscope.sources.activity import read_activity, read_activity_export
 from churnscope.sources.export import read_dataset, write_dataset
 from churnscope.sources.tables import ACCOUNT_TABLES, SCHEMAS, Tables, read_table, table_path
 
@@ -109,6 +109,46 @@ def ingest_activity_logs(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.parquet(target)
 
 
+def daily_usage_from_export(spark: SparkSession, export: str, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the daily usage table per account and feature from an activity collection exported
+    as text, one document per line, and put lines that are no JSON objects into quarantine."""
+    use_utc(spark)
+    out = _out(spark, "daily_usage", tables_dir, out_dir, export)
+    inputs = run_key(input_fingerprint(spark, export), inputs_key(spark, tables_dir, "customers"))
+    documents = act.parse_documents(read_activity_export(spark, export))
+    store.write_once(documents.where("not is_object").select("doc"), f"{out}/quarantine", inputs)
+    store.write_once(act.daily_account_usage(documents.where("is_object"), Tables(spark, tables_dir).customers),
+                     f"{out}/usage", inputs)
+    return spark.read.parquet(f"{out}/usage")
+
+
+def merge_duplicate_accounts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge accounts whose name, email domain and members all point to one company, and return
+    one row per company.
+
+    Written are which account each was merged into (``accounts``), the subscriptions, invoices,
+    tickets and team members under the surviving accounts, and ``to_investigate``: pairs with two
+    of the three signals, which are not merged.
+    """
+    use_utc(spark)
+    t = Tables(spark, tables_dir)
+    out = _out(spark, "merged_accounts", tables_dir, out_dir)
+    inputs = inputs_key(spark, tables_dir, *ACCOUNT_TABLES)
+
+    def written(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if not store.is_committed(spark, f"{out}/{name}", inputs):
+            store.write_once(build(), f"{out}/{name}", inputs)
+        return spark.read.parquet(f"{out}/{name}")
+
+    pairs = written("pairs", lambda: matching.duplicate_accounts(t.customers, t.team_members))
+    written("to_investigate", lambda: pairs.where("signals_matched = 2"))
+    survivors = written("accounts", lambda: clusters.account_survivors(t.customers, pairs.where("signals_matched = 3")))
+    subscriptions, invoices, tickets, _ = (
+        written(name, lambda: clusters.under_survivors(getattr(t, name), survivors))
+        for name in ("subscriptions", "billing_invoices", "support_tickets", "team_members"))
+    return clusters.merged_accounts(t.customers, survivors, subscriptions, invoices, tickets)
+
+
 def _merged(spark: SparkSession, target: str, batch_id: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
     """The table that ``merge`` makes of the last one committed at ``target`` (None at first).
 

@@ -6,11 +6,13 @@ Reports on the state of things take the instant they are run for as ``as_of``;
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import engagement as eng
-from churnscope.operators.churn_model import churn_risk_scores as score
-from churnscope.operators import matching, quality, revenue, subscriptions, support
+from churnscope.operators import churn_model
+from churnscope.operators import history, matching, quality, revenue, subscriptions, support
 from churnscope.operators.clusters import duplicate_account_clusters as _clusters
 from churnscope.session import use_utc
 from churnscope.sources.tables import Tables
@@ -18,6 +20,8 @@ from churnscope.sources.tables import Tables
 REPORT_INSTANT = "2026-10-01 00:00:00"
 WINDOW_LO, WINDOW_HI = "2026-04-01", "2026-10-01"
 LAST_FULL_MONTH = "2026-09"
+SPLIT_DAY = "2026-04-01"
+MONTH_STARTS = history.month_starts(dt.date(2021, 1, 1), dt.date(2026, 10, 1))
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -197,14 +201,12 @@ def analysis_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def churn_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    tier_rows, _ = eng.study_customers(t.customers, t.subscriptions, t.plans, t.engagement)
-    return eng.churn_by_tier(tier_rows)
+    return eng.churn_by_tier(eng.study_tiers(t.customers, t.subscriptions, t.plans, t.engagement))
 
 
 def engagement_vs_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    _, customer_rows = eng.study_customers(t.customers, t.subscriptions, t.plans, t.engagement)
-    return eng.engagement_vs_churn(customer_rows)
+    return eng.engagement_vs_churn(eng.study_customers(t.customers, t.subscriptions, t.plans, t.engagement))
 
 
 def feature_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,8 +224,8 @@ def activity_trend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def churn_risk_scores(spark: SparkSession, tables_dir: str,
                       as_of: str = REPORT_INSTANT) -> DataFrame:
     t = _t(spark, tables_dir)
-    return score(t.customers, t.subscriptions, t.plans, t.billing_invoices, t.support_tickets,
-                 t.engagement, as_of)
+    return churn_model.churn_risk_scores(t.customers, t.subscriptions, t.plans, t.billing_invoices,
+                                         t.support_tickets, t.engagement, as_of)
 
 
 def ticket_resolution_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,3 +238,31 @@ def churn_by_signup_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invoice_collection_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return support.invoice_collection_by_month(_t(spark, tables_dir).billing_invoices)
+
+
+def churn_risk_drivers(spark: SparkSession, tables_dir: str,
+                       as_of: str = REPORT_INSTANT) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return churn_model.churn_risk_drivers(t.customers, t.subscriptions, t.plans, t.billing_invoices,
+                                          t.support_tickets, t.engagement, as_of)
+
+
+def account_month_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return history.account_month_history(t.customers, t.subscriptions, t.plans, t.billing_invoices,
+                                         t.support_tickets, t.engagement, LAST_FULL_MONTH)
+
+
+def recurring_revenue_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.recurring_revenue_movements(_t(spark, tables_dir).subscriptions, LAST_FULL_MONTH)
+
+
+def plan_health_history(spark: SparkSession, tables_dir: str, dates=tuple(MONTH_STARTS)) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return history.plan_health_history(t.subscriptions, t.plans, t.support_tickets, dates)
+
+
+def feature_churn_comparison(spark: SparkSession, tables_dir: str,
+                             split_day: str = SPLIT_DAY) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return eng.feature_churn_comparison(t.customers, t.engagement, split_day)

@@ -24,18 +24,11 @@ def read_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
                    ENVELOPE, "user_activity_logs")
 
 
-def read_activity_jsonl(spark: SparkSession, path: str, log_id_key: str = "_id") -> DataFrame:
-    """Read a JSON-lines export (one document per line) into the envelope.
-
-    ``log_id`` is taken from the document key ``log_id_key`` (a ``{"$oid": ...}``
-    wrapper is unwrapped) and ``ingested_at`` from the file's modification time.
-    """
-    lines = (spark.read.format("text").load(path)
-             .select(F.col("value").alias("doc"),
-                     F.col("_metadata.file_modification_time").alias("ingested_at")))
-    v = F.try_parse_json("doc")
-    key = f"$.{log_id_key}"
-    log_id = F.coalesce(F.try_variant_get(v, f"{key}['$oid']", "string"),
-                        F.try_variant_get(v, key, "string"))
-    return lines.select(log_id.alias("log_id"), "doc",
-                        F.col("ingested_at").cast(T.TimestampType()).alias("ingested_at"))
+def read_activity_export(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of an exported collection, one document each, in the envelope. Equal lines
+    are different documents. ``log_id`` is the document's ``_id``, NULL if it has none, and
+    ``ingested_at`` the time of its file."""
+    document = F.try_parse_json("value")
+    log_id = F.coalesce(F.try_variant_get(document, "$._id['$oid']", "string"), F.try_variant_get(document, "$._id", "string"))
+    return spark.read.text(path).select(log_id.alias("log_id"), F.col("value").alias("doc"),
+                                        F.col("_metadata.file_modification_time").cast(T.TimestampType()).alias("ingested_at"))

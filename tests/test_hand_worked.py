@@ -58,3 +58,32 @@ def test_duplicates_need_two_signals(spark):
     rows = matching.duplicate_accounts(customers, members).collect()
     assert {(r.customer_id_1, r.customer_id_2): (r.name_similar, r.same_domain, r.shared_team_member, r.signals_matched)
             for r in rows} == {(1, 2): ("YES", "YES", "YES", 3), (1, 4): ("NO", "YES", "YES", 2), (2, 4): ("NO", "YES", "YES", 2)}
+
+
+def test_downgrade_pairs_take_every_earlier_dearer_subscription(spark):
+    day = lambda month: dt.date(2026, month, 1)
+    subs = table(spark, "subscriptions", sub(1, 1, 2, day(1), day(3)), sub(2, 1, 2, day(3), day(4)), sub(3, 1, 1, day(5)),
+                 sub(4, 1, 1, day(2)), sub(5, 1, 99, day(6)), sub(6, 2, 1, day(6)), sub(7, 1, 1, None))
+    pairs = revenue.downgrade_pairs(subs, plans(spark)).orderBy("old_subscription_id").collect()
+    assert [tuple(r) for r in pairs] == [(1, 1, 3, day(5), 2, 1, 40), (1, 2, 3, day(5), 2, 1, 40)]
+
+
+def test_tickets_count_once_per_downgrade_pair_by_default(spark):
+    customers = table(spark, "customers", dict(customer_id=1, company_name="c", created_at=dt.datetime(2024, 1, 1)))
+    subs = table(spark, "subscriptions", *(sub(i, 1, 2, dt.date(2026, 1, i), dt.date(2026, 9, 1)) for i in (1, 2)),
+                 sub(3, 1, 1, dt.date(2026, 9, 1)))
+    tickets = table(spark, "support_tickets", *(dict(ticket_id=i, customer_id=1, created_at=dt.datetime(2026, 8, 20), priority="low",
+                                                     status="open") for i in (1, 2)))
+    rows = revenue.downgrades_after_tickets(customers, subs, plans(spark), tickets, "2026-10-01 00:00:00").collect()
+    assert [r.tickets_before_downgrade for r in rows] == [4, 4]
+
+
+def test_accounts_that_share_only_their_name_are_not_paired(spark):
+    # 10,000 accounts of one name would make 50 million pairs.
+    many = spark.range(10_000).selectExpr("id as customer_id", "'Acme Tools' as company_name", "concat('a@', id, '.test') as contact_email")
+    last_two = spark.createDataFrame([(10_000, "acme tools", "b@7.test"), (10_001, "Zebra", "b@8.test")], many.schema)
+    members = table(spark, "team_members", dict(member_id=1, customer_id=3, email="p@x.test", invited_at=dt.datetime(2024, 1, 1)),
+                    dict(member_id=2, customer_id=5, email="P@x.test", invited_at=dt.datetime(2024, 1, 1)))
+    found = matching.duplicate_accounts(many.union(last_two), members).collect()
+    assert sorted((r.customer_id_1, r.customer_id_2, r.name_similar, r.same_domain, r.shared_team_member) for r in found) == [
+        (3, 5, "YES", "NO", "YES"), (7, 10_000, "YES", "YES", "NO")]

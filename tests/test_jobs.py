@@ -276,3 +276,37 @@ def test_keyed_table_folds_each_batch_once(spark, tmp_path):
     again.write(spark.createDataFrame([(1, "old")], schema), 2)
     again.fold()
     assert rows(again.read()) == [(1, "a"), (2, "b"), (None, "c")]
+
+
+def test_churn_drivers_tell_the_auc_of_held_out_accounts(spark, sf001):
+    drivers = reports.churn_risk_drivers(spark, sf001).collect()
+    assert [r.feature for r in drivers] == [r.feature for r in sorted(drivers, key=lambda r: -abs(r.coefficient))]
+    labels = Tables(spark, sf001).customers.select("customer_id", F.col("churned_at").isNotNull().alias("y"))
+    held = (reports.churn_risk_scores(spark, sf001).join(labels, "customer_id").where("customer_id % 5 = 0").collect())
+    pairs = [(a.churn_probability > b.churn_probability) + 0.5 * (a.churn_probability == b.churn_probability)
+             for a in held if a.y for b in held if not b.y]
+    assert {round(r.held_out_auc, 9) for r in drivers} == {round(sum(pairs) / len(pairs), 9)}
+
+
+def test_merged_accounts_keep_all_rows(spark, sf001, tmp_path):
+    out, t = str(tmp_path / "merged"), Tables(spark, sf001)
+    merged = jobs.merge_duplicate_accounts(spark, sf001, out)
+    assert merged.agg(F.sum("merged_accounts")).first()[0] == t.customers.count() > merged.count()
+    survivors = {r.customer_id: r.survivor_id for r in spark.read.parquet(f"{out}/accounts").collect()}
+    for name, key in (("subscriptions", "subscription_id"), ("team_members", "member_id")):
+        old = {r[key]: r.customer_id for r in getattr(t, name).collect()}
+        new = {r[key]: r.customer_id for r in spark.read.parquet(f"{out}/{name}").collect()}
+        assert new == {k: survivors.get(c, c) for k, c in old.items()}
+    assert spark.read.parquet(f"{out}/to_investigate").where("signals_matched != 2").count() == 0
+
+
+def test_exported_documents_count_line_by_line(spark, tmp_path):
+    # Made-up export: two equal lines, one without a known account, one broken.
+    line = '{"customer_id": "3", "timestamp": "2026-01-02 03:04:05", "session_duration_sec": 2}'
+    spark.createDataFrame([(line,), (line,), (line.replace("3", "4", 1),), ("{broken",)], "value string").write.text(f"{tmp_path}/export")
+    spark.createDataFrame([(3,)], "customer_id long").select(
+        *[F.col(f.name) if f.name == "customer_id" else F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["customers"]]
+    ).write.parquet(f"{tmp_path}/tables/customers.parquet")
+    usage = jobs.daily_usage_from_export(spark, f"{tmp_path}/export", f"{tmp_path}/tables", f"{tmp_path}/out")
+    assert rows(usage) == [(3, dt.date(2026, 1, 2), None, 2, 4.0)]
+    assert [r.doc for r in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()] == ["{broken"]

@@ -10,7 +10,7 @@ REPORTS = sorted(
     [(n, getattr(reports, n)) for n in dir(reports)
      if callable(getattr(reports, n)) and not n.startswith("_")
      and getattr(getattr(reports, n), "__module__", "") == reports.__name__
-     and n not in {"churn_risk_scores", "duplicate_account_clusters"}]
+     and n not in {"churn_risk_scores", "churn_risk_drivers", "duplicate_account_clusters"}]
     + [(n, getattr(activity_reports, n)) for n in dir(activity_reports)
        if callable(getattr(activity_reports, n)) and not n.startswith("_")
        and getattr(getattr(activity_reports, n), "__module__", "") == activity_reports.__name__
@@ -29,10 +29,10 @@ def test_no_python_and_no_all_pairs_join(spark, sf0001, name, fn):
         assert python_node not in plan
     assert "CartesianProduct" not in plan
     if "BroadcastNestedLoopJoin" in plan:
-        # Only the one-row edges of the segment reports are joined this way.
+        # Only one-row totals and edges are joined this way.
         assert name in {"engagement_segments", "segment_sizes", "approx_engagement_segments",
-                        "analysis_dataset", "churn_by_tier", "engagement_vs_churn",
-                        "engagement_segment_edges"}
+                        "analysis_dataset", "engagement_vs_churn",
+                        "engagement_segment_edges", "feature_churn_comparison"}
 
 
 def test_date_filters_reach_the_scan(spark, sf0001):
