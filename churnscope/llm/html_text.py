@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Frequent words of English, German, French and Spanish.
+#: Frequent words of English, German, French and Spanish. Pages in other languages go by their
+#: own frequent short words.
 STOP_WORDS = frozenset("""
     a an and are as at be by for from has have in is it not of on or that the this to was were will with you
     als auch auf das dem den der des die ein eine er es für ist mit nicht sich sie sind und von wie zu
@@ -45,6 +47,8 @@ _BLOCKS = frozenset("""
 """.split())
 #: Headings and table cells: their text belongs with what stands next to it.
 _ATTACHED = frozenset("h1 h2 h3 h4 h5 h6 td th caption".split())
+#: Elements that hold parts of a page rather than a piece of text.
+_CONTAINERS = frozenset("div section table td ul ol main".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _TAG = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"
@@ -55,13 +59,20 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _TARGET = re.compile(r"(?!.*\bhref\b).*\b(?:name|id)\s*=", re.S | re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+_TOKEN = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]|[^\W\d_\u3040-\u30ff\u3400-\u9fff]+")
+#: Places that are no part of an article and yet may hold the main text.
+_OPEN = ("", "form", "marked")
+
+OWN_STOP_WORDS = 30
 SHORT, MANY_STOP_WORDS, FEW_STOP_WORDS, MANY_LINKS = 70, 0.3, 0.1, 0.4
 
 
 class Block(NamedTuple):
     text: str
     linked: int  # characters of the text inside links
-    place: str  # "article", "aside", "others" (an aside with articles of its own), "form" or ""
+    # "article", "aside", "others" (an aside with articles of its own), "form", "marked" (by the
+    # name of an element that may as well hold the whole page) or ""
+    place: str
     attached: bool  # a heading or table cell
 
 
@@ -146,6 +157,10 @@ def _place(name: str, attributes: str, around: str, seen_article: bool) -> str:
         return "others"
     if name == "form" and not marks and not around:
         return "form"
+    if around == "article" and name not in _CONTAINERS:
+        marks = marks and _WORD.findall(named)[-1].lower() in marks  # a share button, but not a share price
+    elif marks and not around and name in _CONTAINERS:
+        return "marked"
     return "aside" if marks or name in _ASIDE or name == "header" and around != "article" else around
 
 
@@ -157,20 +172,36 @@ def _close(open_elements: list[tuple[str, str]], name: str) -> None:
             return
 
 
-def decide(block: Block) -> bool | None:
-    """Whether a block is main text, or None if its neighbours must tell."""
+def _tokens(text: str) -> list[str]:
+    """Words, and single characters of scripts that don't separate words."""
+    return _TOKEN.findall(text.lower())
+
+
+def own_stop_words(found: list[Block]) -> frozenset[str] | None:
+    """The page's most frequent short words, if it is in none of the languages listed."""
+    words = Counter(w for b in found for w in _tokens(b.text))
+    if sum(words[w] for w in STOP_WORDS) >= FEW_STOP_WORDS * words.total():
+        return None
+    short = sorted((w for w in words if len(w) <= 3), key=lambda w: (-words[w], w))
+    return frozenset(short[:OWN_STOP_WORDS])
+
+
+def decide(block: Block, own: frozenset[str] | None = None) -> bool | None:
+    """Whether a block is main text, or None if its neighbours must tell. ``own`` are the stop
+    words of a page in another language than those of ``STOP_WORDS``."""
     if block.place not in ("", "article"):
         return False
     article, links = block.place == "article", block.linked > MANY_LINKS * len(block.text)
     if article != links:
         return article
-    words = block.text.lower().split()
-    share = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-    if len(block.text) >= SHORT and share >= MANY_STOP_WORDS:
+    words = _tokens(block.text) if own else [w.strip(".,;:!?\"'()") for w in block.text.lower().split()]
+    share = sum(w in (own or STOP_WORDS) for w in words) / max(1, len(words))
+    long = len(block.text) >= SHORT or own and 3 * len(words) >= SHORT  # a character may be a word
+    if long and share >= MANY_STOP_WORDS:
         return True
     if article:
         return None if block.attached else False
-    return False if len(block.text) >= SHORT and share < FEW_STOP_WORDS else None
+    return False if long and share < FEW_STOP_WORDS else None
 
 
 def _has_text(found: list[Block], labels: list[bool | None]) -> bool:
@@ -181,9 +212,10 @@ def _has_text(found: list[Block], labels: list[bool | None]) -> bool:
 def main_text(page: str) -> str:
     """The page's main text, its blocks separated by an empty line."""
     found = [b for b in blocks(page) if b.text]
-    first = [decide(b) for b in found]
-    if not _has_text(found, first):  # a form may hold the whole page, and an article only links
-        opened = [decide(b._replace(place="")) if b.place == "form" else label for b, label in zip(found, first)]
+    own = own_stop_words(found) if any(b.place in _OPEN for b in found) else None
+    first = [decide(b, own) for b in found]
+    if not _has_text(found, first):  # a form or a marked element may hold the whole page, and an article only links
+        opened = [decide(b._replace(place=""), own) if b.place in _OPEN else label for b, label in zip(found, first)]
         first = (opened if _has_text(found, opened) else
                  [b.place == "article" or label for b, label in zip(found, first)])
     nearest: list[tuple[float, bool]] = []

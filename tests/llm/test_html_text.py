@@ -65,6 +65,28 @@ def test_silent_elements_end_where_they_should():
     assert main_text("<article><p>First.</p><script>'<p>Last.</p>'") == "First."
 
 
+def test_a_marked_element_around_a_page_without_an_article():
+    for name in ("layout sidebar-right", "page has-menu", "subscribe-wall"):
+        page = f"<div class='{name}'><nav>Menu</nav><div class=ad>{LONG}</div><h1>Title</h1><p>{LONG}</p><p>Yes.</p></div><footer>Imprint</footer>"
+        assert main_text(page) == f"Title\n\n{LONG}\n\nYes."
+    assert main_text(f"<div><p>{LONG}</p></div><div class=cookie-notice>{LONG}</div>") == LONG
+
+
+def test_names_that_only_sound_like_a_mark():
+    assert main_text("<article><p class=share-price>It rose by 5 %.<p class=share>Share<p class='big share'>Share</article>") == "It rose by 5 %."
+
+
+def test_other_languages():
+    # Made-up news in Russian and Chinese.
+    russian = ("В начале года на реке было мало воды, и в деревне не знали, что с ней делать и как быть.",
+               "Но к лету вода вернулась, и на поле снова было много людей, а в доме было тихо и тепло.")
+    chinese = ("今年年初河里的水很少，村里的人都不知道该怎么办，也不知道水是不是会回来。他们在家里等着，看着天上的云，说着去年的事，说着地里的米和水。",
+               "到了夏天，水回来了，地里的人又多了起来，家里很安静，也很暖和。村里的人说，这是他们等了很久的事，也是今年最好的一天，大家都在地里唱着歌。")
+    for first, second in (russian, chinese):
+        page = f"<ul><li><a href=1>{first[:4]}</a><li><a href=2>{second[:4]}</a></ul><div>{first}</div><div>{second}</div><div><a href=3>{first}</a></div>"
+        assert main_text(page) == f"{first}\n\n{second}"
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "plain text"), (None, "u", "<p>a<"), (3, "u", "<article>" + "<p>x" * 3000)]
     rows = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string").selectExpr("*", "1 text")).collect()
