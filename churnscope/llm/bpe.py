@@ -56,7 +56,6 @@ class WordEncoder:
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, self.special))})") if self.special else None
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.merges = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
-        self.tokens = {i: t for t, i in (self.ids | self.special).items()}
 
     def merge(self, word: str) -> list[int]:
         """Ids of one pre-split word: the earliest merge that applies comes first."""
@@ -100,6 +99,14 @@ def _encoder(vocabulary: str) -> WordEncoder:
     return WordEncoder(vocabulary)
 
 
+@lru_cache(2)
+def _tokens(vocabulary: str) -> pa.Array:
+    """The vocabulary's tokens by id."""
+    spec = json.loads(vocabulary)
+    tokens = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return pa.array([tokens.get(i, "") for i in range(max(tokens) + 1)], pa.string())
+
+
 @lru_cache(2)
 def _lexicon(name: str) -> Lexicon:
     return Lexicon(SparkFiles.get(name))
@@ -188,8 +195,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
         shared = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _encoder(shared.value).tokens
-        table = pa.array([tokens.get(i, "") for i in range(max(tokens) + 1)], pa.string())
+        table = _tokens(shared.value)
         for batch in batches:
             done = np.r_[0, np.cumsum(batch.column("ids").value_lengths().fill_null(0).to_numpy())]
             begin = 0

@@ -29,6 +29,16 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with the columns ``used`` and all others in one struct, and what to select from
+    a result to have the columns of ``docs`` again. An operator's own columns then can't clash
+    with any of the others, whatever their names."""
+    others = [c for c in docs.columns if c not in used]
+    packed = F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)]).alias("others")
+    back = [F.col(c) if c in used else F.col(f"others.c{others.index(c)}").alias(c) for c in docs.columns]
+    return docs.select(*used, *([packed] if others else [])), back
+
+
 def write_bytes(spark: SparkSession, data: bytes, name: str) -> str:
     """Write a file below the shared checkpoint folder and return its path."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(work_dir(spark, "files", name))

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from churnscope.llm.library_encoding import library_encoder
 
-#: Ids after which a block ends with its document.
-BLOCK_IDS = 1 << 20
+#: Ids after which a block ends with its document, and blocks in a file. A file has some 64 MB
+#: at most, unless a single document is larger.
+BLOCK_IDS, FILE_BLOCKS = 1 << 20, 16
 #: Mark, shard, ids before the block in its shard, documents, ids, vocabulary, data bytes.
 _HEADER = np.dtype([("mark", "<u4"), ("shard", "<u4"), ("before", "<u8"), ("docs", "<u4"),
                     ("ids", "<u8"), ("ranked", "<u4"), ("data", "<u8")])
@@ -122,7 +123,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int) -> No
     (docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"), "text")
      .repartitionByRange("doc").sortWithinPartitions("doc").mapInArrow(run, "block binary")
      # The text writer copies a string's bytes as they are, to any file system Spark knows.
-     .select(F.col("block").cast("string")).write.text(path))
+     .select(F.col("block").cast("string")).write.option("maxRecordsPerFile", FILE_BLOCKS).text(path))
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

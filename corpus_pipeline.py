@@ -1,6 +1,7 @@
 """From raw documents to token ids: the steps that turn a crawl into training data.
 
-Every stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame. ``run`` stores each
+Every stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame; all but the last keep
+the columns of ``docs``, whatever further ones it has. ``run`` stores each
 stage's result as Parquet in the shared checkpoint folder and reads it again for the next, so
 a lost executor never recomputes more than one stage.
 """
@@ -12,28 +13,32 @@ from pyspark.sql import functions as F
 
 from churnscope.llm import bpe, jaccard_join, line_dedup, mixing, toxicity
 from churnscope.llm.queries import toxicity_model, word_vocabulary
-from churnscope.llm.tables import stored
+from churnscope.llm.tables import set_aside, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
-    return toxicity.score(docs, toxicity_model(spark, docs, tables_dir)).where("toxicity < 0.5").select(docs.columns)
+    texts, columns = set_aside(docs, "doc_id", "text")
+    return toxicity.score(texts, toxicity_model(spark, docs, tables_dir)).where("toxicity < 0.5").select(columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that many of them share; ``n_chars`` follows the text."""
-    return (line_dedup.without_shared_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
-            .select(docs.columns))
+    texts, columns = set_aside(docs, "doc_id", "text", "n_chars")
+    return (line_dedup.without_shared_lines(texts).withColumn("n_chars", F.char_length("text").cast("long"))
+            .select(columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return jaccard_join.one_of_each(docs)
+    texts, columns = set_aside(docs, "doc_id", "text")
+    return jaccard_join.one_of_each(texts).select(columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return mixing.mixed(docs)
+    texts, columns = set_aside(docs, "doc_id", "text", "source")
+    return mixing.mixed(texts).select(columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

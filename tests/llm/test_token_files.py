@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from churnscope.llm.token_files import pack_ids, read_tokens, unpack_ids, write_tokens
+from churnscope.llm.token_files import blocks, pack_ids, read_tokens, unpack_ids, write_tokens
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -21,11 +21,14 @@ def test_numbers_take_the_bytes_they_need():
 
 def test_files_hold_all_documents_in_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("churnscope.llm.token_files.BLOCK_IDS", 500)
+    monkeypatch.setattr("churnscope.llm.token_files.FILE_BLOCKS", 2)
     texts = [None if i % 50 == 0 else f"Document {i}, line\n" * (i % 30) for i in range(600)]
     rows = [((i * 7919) % 600, t) for i, t in enumerate(texts)] + [(None, "no id"), (900, "twice"), (900, "twice")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as start", "2 as doc")
     path = str(tmp_path / "tokens")
     write_tokens(docs.repartition(5), VOCABULARY, path, end_id=1)
+    files = [sum(1 for _ in blocks(memoryview(f.read_bytes()))) for f in (tmp_path / "tokens").glob("part-*")]
+    assert max(files) == 2 and sum(files) > 10
     library, start = Tokenizer.from_file(VOCABULARY), 0
     got = sorted(read_tokens(spark, path).collect(), key=lambda r: r.start)
     assert len(got) == len(rows)
