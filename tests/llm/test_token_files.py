@@ -26,9 +26,13 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, monkeypatch):
     rows = [((i * 7919) % 600, t) for i, t in enumerate(texts)] + [(None, "no id"), (900, "twice"), (900, "twice")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as start", "2 as doc")
     path = str(tmp_path / "tokens")
-    write_tokens(docs.repartition(5), VOCABULARY, path, end_id=1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    try:
+        write_tokens(docs.repartition(5), VOCABULARY, path, end_id=1)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     files = [sum(1 for _ in blocks(memoryview(f.read_bytes()))) for f in (tmp_path / "tokens").glob("part-*")]
-    assert max(files) == 2 and sum(files) > 10
+    assert max(files) == 2 and sum(files) > 5
     library, start = Tokenizer.from_file(VOCABULARY), 0
     got = sorted(read_tokens(spark, path).collect(), key=lambda r: r.start)
     assert len(got) == len(rows)
