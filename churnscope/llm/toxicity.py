@@ -80,7 +80,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, passes: int =
     """Learn ``labels.toxic`` (0 or 1, by ``doc_id``) from the texts of ``docs``.
 
     At most ``max_rows`` labelled ids are used, those with the smallest hashes; their features
-    are found in parallel and learnt from on Spark's driver. Null labels and ids are left out;
+    are found in parallel and learnt from in one task. Null labels and ids are left out;
     an id labelled twice is toxic if any label says so. Without labels, nothing is toxic.
     """
     sample = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
@@ -97,11 +97,21 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, passes: int =
                      pa.array([(both[a:b] % FEATURES).astype("<i4").tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
                     ["doc_id", "toxic", "features"])
 
-    rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .join(F.broadcast(sample.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic")), "doc_id")
-            .select("doc_id", "toxic", "text").mapInArrow(features, "doc_id long, toxic int, features binary")
-            .orderBy(F.xxhash64("doc_id"), "features").collect())
-    return fit_ftrl([(np.frombuffer(r.features, "<i4"), r.toxic) for r in rows], passes, rate, l1, l2)
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = [(np.frombuffer(found.as_buffer(), "<i4"), toxic) for batch in batches
+                    for found, toxic in zip(batch.column("features"), batch.column("toxic").to_pylist())]
+        model = fit_ftrl(examples, passes, rate, l1, l2)
+        yield pa.RecordBatch.from_pydict({"features": [model.features], "weights": [model.weights], "bias": [model.bias]})
+
+    # One task learns from the sample, whose size is fixed; only the weights reach Spark's driver.
+    row = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+           .join(F.broadcast(sample.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic")), "doc_id")
+           .select("doc_id", "toxic", "text").mapInArrow(features, "doc_id long, toxic int, features binary")
+           .repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "features")
+           .mapInArrow(learn, "features array<long>, weights array<double>, bias double").first())
+    if row is None:
+        return fit_ftrl([], passes, rate, l1, l2)
+    return Model(np.array(row.features, np.int64), np.array(row.weights, float), row.bias)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
