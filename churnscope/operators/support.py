@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.functions.dates import month_text, utc_date
+from churnscope.functions.dates import date_midnight_utc, month_text, utc_date
 from churnscope.functions.numeric import pct_round
 from churnscope.operators.ranking import interpolated_quantiles
+from churnscope.operators.revenue import downgrade_pairs
 
 
 def ticket_resolution_times(tickets: DataFrame) -> DataFrame:
@@ -58,3 +59,27 @@ def invoice_collection_by_month(invoices: DataFrame) -> DataFrame:
     return (inv.groupBy("issue_month", "status")
             .agg(F.count(F.lit(1)).alias("invoices"),
                  F.coalesce(F.sum("total_usd"), F.lit(0)).cast("decimal(18,2)").alias("total_usd")))
+
+
+def ticket_words_before_downgrades(tickets: DataFrame, subscriptions: DataFrame, plans: DataFrame, days: int = 30) -> DataFrame:
+    """Per word of ticket subjects, the tickets with it that came up to ``days`` before a downgrade
+    of their customer (``early_tickets``), all others with it (``ordinary_tickets``), and the
+    ``lift``: how much more often early tickets have the word than ordinary ones.
+
+    A ticket counts once, however many downgrades follow it and however often it has the word.
+    """
+    named = tickets.where("subject is not null").select("ticket_id", "customer_id", "created_at", "subject")
+    downgrades = downgrade_pairs(subscriptions, plans).select(F.col("customer_id").alias("_c"), "downgrade_date").distinct()
+    day = date_midnight_utc(F.col("downgrade_date"))
+    soon = (F.col("customer_id") == F.col("_c")) & (F.col("created_at") < day) & (
+        F.col("created_at") >= day - F.expr(f"INTERVAL {days} DAYS"))
+    early = named.join(downgrades, soon, "left_semi").select("ticket_id", F.lit(True).alias("_early"))
+    told = named.join(early, "ticket_id", "left").select("subject", F.coalesce("_early", F.lit(False)).alias("_early"))
+    kinds = F.count_if("_early"), F.count_if(~F.col("_early"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("subject"), F.lit(r"([\p{L}\p{Nd}]+)"), 1))
+    counts = (told.select("_early", F.explode(words).alias("word")).groupBy("word")
+              .agg(kinds[0].alias("early_tickets"), kinds[1].alias("ordinary_tickets")))
+    totals = told.agg(kinds[0].alias("_all_early"), kinds[1].alias("_all_ordinary"))
+    lift = F.try_divide(F.try_divide(F.col("early_tickets"), F.col("_all_early")),
+                        F.try_divide(F.col("ordinary_tickets"), F.col("_all_ordinary")))
+    return counts.crossJoin(F.broadcast(totals)).select("word", "early_tickets", "ordinary_tickets", lift.alias("lift"))

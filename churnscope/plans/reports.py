@@ -266,3 +266,8 @@ def feature_churn_comparison(spark: SparkSession, tables_dir: str,
                              split_day: str = SPLIT_DAY) -> DataFrame:
     t = _t(spark, tables_dir)
     return eng.feature_churn_comparison(t.customers, t.engagement, split_day)
+
+
+def ticket_words_before_downgrades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return support.ticket_words_before_downgrades(t.support_tickets, t.subscriptions, t.plans)

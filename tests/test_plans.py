@@ -32,7 +32,8 @@ def test_no_python_and_no_all_pairs_join(spark, sf0001, name, fn):
         # Only one-row totals and edges are joined this way.
         assert name in {"engagement_segments", "segment_sizes", "approx_engagement_segments",
                         "analysis_dataset", "engagement_vs_churn",
-                        "engagement_segment_edges", "feature_churn_comparison"}
+                        "engagement_segment_edges", "feature_churn_comparison",
+                        "ticket_words_before_downgrades"}
 
 
 def test_date_filters_reach_the_scan(spark, sf0001):
