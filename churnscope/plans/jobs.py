@@ -1,6 +1,7 @@
 """Jobs that write their results: loading the account tables, ingesting activity,
 turning exported activity into daily usage, merging duplicate accounts and the subscription
-change feed, exporting the analysis dataset, and the three report runs.
+change feed, following daily snapshots, erasing accounts that left, exporting the analysis
+dataset, the three report runs, and the dashboard.
 
 Every job writes below a folder of its own for each tables folder, inside the shared
 checkpoint folder of the session (``spark.checkpoint.dir``), unless ``out_dir`` is given.
@@ -17,17 +18,18 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnscope.operators import activity as act
 from churnscope.operators import engagement as eng
-from churnscope.operators import clusters, matching, revenue
+from churnscope.operators import clusters, erasure, matching, revenue, snapshots
 from churnscope.operators import subscriptions as subs_ops
 from churnscope.plans import activity_reports, reports
-from churnscope.session import use_utc, work_dir
+from churnscope.session import cut_lineage, use_utc, work_dir
 from churnscope.sources import store
 from churnscope.sources.activity import read_activity, read_activity_export
 from churnscope.sources.export import read_dataset, write_dataset
-from churnscope.sources.tables import ACCOUNT_TABLES, SCHEMAS, Tables, read_table, table_path
+from churnscope.sources.tables import ACCOUNT_TABLES, SCHEMAS, Tables, conform, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -212,6 +214,107 @@ def subscription_version_history(spark: SparkSession, tables_dir: str,
     return subs_ops.history_view(history)
 
 
+class FollowedTable:
+    """A table that follows full snapshots. Stored at ``path`` are its first state (``start``)
+    and, for each run that brought new snapshots, the rows that came, changed or went.
+
+    A run's changes lie in a folder named after its last snapshot and count once it is complete.
+    A stopped run is thus done again, and snapshots up to the last complete one are passed over.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        self.spark, self.path, self.key = spark, path, key
+
+    def begin(self, state: DataFrame) -> None:
+        """Store ``state``, each key once, as the first state unless there is one."""
+        if not store.is_committed(self.spark, f"{self.path}/start"):
+            store.write_parquet(state.dropDuplicates([self.key]), f"{self.path}/start")
+
+    def _complete(self) -> list[str]:
+        folder = f"{self.path}/changes"
+        return [d for d in store.list_dirs(self.spark, folder) if store.is_committed(self.spark, f"{folder}/{d}")]
+
+    def changes(self) -> DataFrame:
+        """All changes so far, with ``snapshot_date`` and ``change``."""
+        start = self.spark.read.parquet(f"{self.path}/start").schema
+        schema = T.StructType([*start.fields, T.StructField("snapshot_date", T.DateType()), T.StructField("change", T.StringType())])
+        folders = [f"{self.path}/changes/{d}" for d in self._complete()]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def current(self) -> DataFrame:
+        """The table as of its latest snapshot."""
+        return snapshots.with_changes(self.spark.read.parquet(f"{self.path}/start"), self.changes(), self.key)
+
+    def follow(self, delivered: DataFrame) -> None:
+        """Store what the snapshots in ``delivered`` change that are later than the last one."""
+        done = self._complete()
+        if done:
+            delivered = delivered.where(F.col("snapshot_date") > F.lit(done[-1]).cast("date"))
+        dates = sorted(row[0] for row in delivered.select("snapshot_date").distinct().collect())
+        if dates:
+            store.write_parquet(snapshots.snapshot_changes(self.current(), delivered, self.key, dates),
+                                f"{self.path}/changes/{dates[-1]}")
+
+
+def followed_table(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None = None) -> FollowedTable:
+    """The stored account table ``name`` that ``merge_account_tables_incrementally`` keeps up to
+    date; ``followed_table(...).current()`` reads it. A new first state starts a new one."""
+    out = _out(spark, "followed_tables", tables_dir, out_dir)
+    return FollowedTable(spark, f"{out}/{name}/{inputs_key(spark, tables_dir, name)}", SCHEMAS[name].fields[0].name)
+
+
+def merge_account_tables_incrementally(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the six account tables up to their latest daily snapshot, and return every change
+    that snapshots have made so far: ``table_name, row_key, snapshot_date, change``.
+
+    A snapshot that arrives after a later one has been followed is passed over, as the later one
+    holds the newer state.
+    """
+    use_utc(spark)
+    found = None
+    for name in ACCOUNT_TABLES:
+        table = followed_table(spark, tables_dir, name, out_dir)
+        table.begin(read_table(spark, tables_dir, name))
+        daily = f"{name}_daily"
+        schema = T.StructType([*SCHEMAS[name].fields, T.StructField("snapshot_date", T.DateType())])
+        table.follow(conform(spark.read.parquet(table_path(tables_dir, daily)), schema, daily))
+        changes = table.changes().select(F.lit(name).alias("table_name"), F.col(table.key).alias("row_key"), "snapshot_date", "change")
+        found = changes if found is None else found.unionByName(changes)
+    return found
+
+
+def erase_churned_accounts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           churned_before: str = "2025-10-01 00:00:00") -> DataFrame:
+    """Erase the personal data of accounts that churned before an instant, and return what each
+    of them had.
+
+    Written are ``customers``, ``support_tickets``, ``team_members`` and ``user_activity_logs``
+    without it, under the names that the tables are read by, so that the output folder can take
+    the place of the old tables. The inputs stay as they are.
+    """
+    use_utc(spark)
+    t = Tables(spark, tables_dir)
+    out = _out(spark, "erased_accounts", tables_dir, out_dir, str(churned_before))
+    inputs = run_key(inputs_key(spark, tables_dir, "customers", "team_members", "support_tickets", "user_activity_logs"),
+                     str(churned_before))
+    if not store.is_committed(spark, f"{out}/report", inputs):
+        erased = cut_lineage(erasure.accounts_to_erase(t.customers, churned_before))
+        owners = cut_lineage(erasure.document_owners(erased, t.team_members))
+        # Read without their declared columns, so that further ones stay.
+        customers, tickets, members = (spark.read.parquet(table_path(tables_dir, name))
+                                       for name in ("customers", "support_tickets", "team_members"))
+        documents = read_activity(spark, tables_dir)
+        cleaned = {"customers": erasure.blanked(customers, erased, "company_name", "contact_email"),
+                   "support_tickets": erasure.blanked(tickets, erased, "subject"),
+                   "team_members": members.join(erased, "customer_id", "left_anti").select(members.columns),
+                   "user_activity_logs": erasure.without_documents(documents, owners)}
+        for name, rows in cleaned.items():
+            store.write_once(rows, table_path(out, name), inputs)
+        store.write_once(erasure.erasure_report(erased, t.team_members, t.support_tickets,
+                                                erasure.documents_of_accounts(documents, owners)), f"{out}/report", inputs)
+    return spark.read.parquet(f"{out}/report")
+
+
 def export_analysis_dataset(spark: SparkSession, tables_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Write the churn analysis dataset as CSV with a header (replacing any earlier
@@ -313,3 +416,45 @@ def churn_study_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     rows = [("customer_engagement", scores.count())] + [(r[0], r[1]) for r in counts]
     rows.append(("export_analysis_dataset", exported))
     return _counts(spark, rows)
+
+
+def dashboard_panels(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The panels that ``dashboard_refresh`` published last below ``out_dir``, by name."""
+    version = _published(spark, out_dir)
+    return {name: spark.read.parquet(f"{out_dir}/{version}/{name}")
+            for name in (store.list_dirs(spark, f"{out_dir}/{version}") if version else [])}
+
+
+def _published(spark: SparkSession, out_dir: str) -> str | None:
+    versions = [d for d in store.list_dirs(spark, out_dir) if store.is_committed(spark, f"{out_dir}/{d}")]
+    return versions[-1] if versions else None
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the five panels of the churn dashboard from one state of the tables, publish them
+    together, and return the rows of each.
+
+    Each panel is a table in a folder of the new version. Readers (``dashboard_panels``) find the
+    version once all five are written; until then, or if one fails, they find the old one.
+    """
+    use_utc(spark)
+    out = _out(spark, "dashboard", tables_dir, out_dir)
+    sources = ("customers", "subscriptions", "plans", "engagement")
+    inputs = inputs_key(spark, tables_dir, *sources)
+    last = _published(spark, out)
+    if last is None or last.split("-")[1] != inputs:
+        t = Tables(spark, tables_dir)
+        study = t.customers, t.subscriptions, t.plans, t.engagement
+        customers = cut_lineage(eng.study_customers(*study))
+        panels = {"churn_by_tier": eng.churn_by_tier(eng.study_tiers(*study)),
+                  "engagement_vs_churn": eng.engagement_vs_churn(customers),
+                  "segment_sizes": eng.segment_sizes(customers),
+                  "feature_usage": eng.feature_usage(t.engagement),
+                  "activity_trend": eng.activity_trend(t.engagement)}
+        version = f"{out}/{int(last.split('-')[0]) + 1 if last else 1:06d}-{inputs}"
+        for name, panel in panels.items():
+            store.write_parquet(panel, f"{version}/{name}")
+        if inputs_key(spark, tables_dir, *sources) != inputs:
+            raise RuntimeError("the tables changed while the dashboard was built; the old panels stay, run again")
+        store.commit(spark, version)
+    return _counts(spark, [(name, panel.count()) for name, panel in dashboard_panels(spark, out).items()])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import engagement as eng
 from churnscope.operators import churn_model
-from churnscope.operators import history, matching, quality, revenue, subscriptions, support
+from churnscope.operators import forecast, history, matching, quality, revenue, subscriptions, support
 from churnscope.operators.clusters import duplicate_account_clusters as _clusters
 from churnscope.session import use_utc
 from churnscope.sources.tables import Tables
@@ -21,6 +21,7 @@ REPORT_INSTANT = "2026-10-01 00:00:00"
 WINDOW_LO, WINDOW_HI = "2026-04-01", "2026-10-01"
 LAST_FULL_MONTH = "2026-09"
 SPLIT_DAY = "2026-04-01"
+FORECAST_DAY = "2026-04-01 00:00:00"
 MONTH_STARTS = history.month_starts(dt.date(2021, 1, 1), dt.date(2026, 10, 1))
 
 
@@ -271,3 +272,8 @@ def feature_churn_comparison(spark: SparkSession, tables_dir: str,
 def ticket_words_before_downgrades(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return support.ticket_words_before_downgrades(t.support_tickets, t.subscriptions, t.plans)
+
+
+def account_revenue_forecast(spark: SparkSession, tables_dir: str, day: str = FORECAST_DAY) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return forecast.account_revenue_forecast(t.customers, t.subscriptions, t.plans, t.billing_invoices, day)

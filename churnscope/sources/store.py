@@ -34,6 +34,12 @@ def mark_inputs(spark: SparkSession, path: str, inputs: str) -> None:
     fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, f"_inputs-{inputs}"), True).close()
 
 
+def commit(spark: SparkSession, path: str) -> None:
+    """Mark a folder of several outputs as complete, which makes all of them valid at once."""
+    fs, p = _fs(spark, path)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, MARKER), True).close()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
