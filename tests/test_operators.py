@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from churnscope.operators import activity as act
 from churnscope.operators.clusters import connected_components
 from churnscope.operators.engagement import engagement_segments, two_sample_t
+from churnscope.operators import matching
 from churnscope.operators.matching import similar_company_names
 from churnscope.operators.ranking import interpolated_quantiles, rank_desc
 from churnscope.operators.sessions import activity_sessions
@@ -198,3 +199,14 @@ def test_normalize_activity_odd_documents(spark):
     reasons = dict((r.log_id, r.reason) for r in act.invalid_activity_docs(_raw(spark, docs)).collect())
     assert reasons == {f"{3:024x}": "missing_user", f"{4:024x}": "missing_timestamp",
                        f"{5:024x}": "unparseable_json", f"{6:024x}": "unparseable_json"}
+
+
+def test_duplicates_compare_names_within_a_domain_only(spark, monkeypatch):
+    # Made-up accounts with similar names, two of them of one domain.
+    accounts = spark.range(300).selectExpr("id customer_id", "concat('Acme Tools Holding ', id) company_name",
+                                           "concat('a@', greatest(id, 1), '.test') contact_email")
+    members = spark.createDataFrame([], "member_id long, customer_id long, email string")
+    found, real = [], matching.similar_sets
+    monkeypatch.setattr(matching, "similar_sets", lambda *given: found.append(real(*given)) or found[-1])
+    assert [(r.customer_id_1, r.customer_id_2) for r in matching.duplicate_accounts(accounts, members).collect()] == [(0, 1)]
+    assert [pairs.count() for pairs in found] == [1]
