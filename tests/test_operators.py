@@ -201,6 +201,30 @@ def test_normalize_activity_odd_documents(spark):
                        f"{5:024x}": "unparseable_json", f"{6:024x}": "unparseable_json"}
 
 
+def _rows_shuffled(df):
+    """Run ``df``; the number of rows that its shuffles wrote."""
+    df.collect()
+
+    def count(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return count(plan.executedPlan())
+        if "QueryStage" in plan.nodeName():
+            return count(plan.plan())
+        own = plan.metrics().get("shuffleRecordsWritten")
+        children = plan.children()
+        return (own.get().value() if own.isDefined() else 0) + sum(count(children.apply(i)) for i in range(children.size()))
+
+    return count(df._jdf.queryExecution().executedPlan())
+
+
+def test_names_that_only_share_trigrams_store_no_pairs(spark):
+    # Made-up names of four letters: nearly all of the 319,600 pairs share a trigram, few are similar.
+    draw = random.Random(1)
+    names = [(i, "".join(draw.choices("abcd", k=14))) for i in range(800)]
+    pairs = similar_company_names(spark.createDataFrame(names, "customer_id long, company_name string"))
+    assert _rows_shuffled(pairs) < 100 * len(names)
+
+
 def test_duplicates_compare_names_within_a_domain_only(spark, monkeypatch):
     # Made-up accounts with similar names, two of them of one domain.
     accounts = spark.range(300).selectExpr("id customer_id", "concat('Acme Tools Holding ', id) company_name",
