@@ -55,3 +55,20 @@ def activity_sessions(activity: DataFrame, gap_minutes: int = 30) -> DataFrame:
                  F.timestamp_micros(F.max("_last")).alias("session_end"),
                  F.sum("events").cast("long").alias("events"),
                  F.sum("total_duration_sec").cast("double").alias("total_duration_sec")))
+
+
+def joined_sessions(sessions: DataFrame, gap_minutes: int = 30, *within: str) -> DataFrame:
+    """Sessions of a user not more than the gap apart as one, with their summed events and
+    durations and the latest ``arrived``. They may overlap. Sessions that differ in the columns
+    ``within`` stay apart."""
+    user = ["user_id", *within]
+    in_order = Window.partitionBy(*user).orderBy("session_start")
+    reach = F.max(F.unix_micros("session_end")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = reach.isNull() | (F.unix_micros("session_start") - reach > gap_minutes * 60_000_000)
+    return (sessions.withColumn("_begins", begins.cast("long"))
+            .withColumn("_no", F.sum("_begins").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .groupBy(*user, "_no")
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 F.sum("events").alias("events"), F.sum("total_duration_sec").alias("total_duration_sec"),
+                 F.max("arrived").alias("arrived"))
+            .drop("_no", *within))

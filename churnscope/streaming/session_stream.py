@@ -2,38 +2,24 @@
 
 Sessions are intervals: an event is one of length 0, and intervals of a user that are not more
 than the gap apart belong together. So a late event, wherever it falls, adds to a session,
-makes it longer or joins two, and the result never depends on the order of arrival. A user's
-state holds their sessions, not their events; it grows by one small entry for each session.
+makes it longer or joins two, and the result never depends on the order of arrival. Each
+micro-batch stores the sessions of its own documents; when they are folded into the table, they
+join those already there. No state is held per user.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.streaming.activity_streams import _distinct_objects, _kept
-from churnscope.streaming.keyed_table import KeyedTable, latest
+from churnscope.operators.sessions import joined_sessions
+from churnscope.streaming.activity_streams import _distinct_objects, _run
+from churnscope.streaming.keyed_table import KeyedTable
 
-_STATE = "start array<bigint>, last array<bigint>, events array<bigint>, seconds array<double>"
-_CHANGE = "user_id string, start bigint, last bigint, events bigint, seconds double, arrived bigint"
 _TABLE = ("user_id string, session_start timestamp, session_end timestamp, events bigint, total_duration_sec double, "
           "arrived timestamp, is_final boolean")
 
 
-def join_intervals(start: np.ndarray, last: np.ndarray, events: np.ndarray, seconds: np.ndarray,
-                   gap: int) -> list[np.ndarray]:
-    """Intervals not more than ``gap`` apart as one, with their summed events and seconds."""
-    order = np.argsort(start, kind="stable")
-    start, last, events, seconds = start[order], last[order], events[order], seconds[order]
-    reach = np.maximum.accumulate(last)
-    first = np.flatnonzero(np.r_[True, start[1:] - reach[:-1] > gap])
-    return [start[first], np.maximum.reduceat(last, first), np.add.reduceat(events, first), np.add.reduceat(seconds, first)]
-
-
 def activity_sessions_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
                              gap_minutes: int = 30) -> DataFrame:
     """Maintain one row per session, split by more than ``gap_minutes`` without an event.
@@ -41,33 +27,22 @@ def activity_sessions_stream(spark: SparkSession, source: str, out: str, max_fil
     The stored table also tells whether a session ``is_final``: the gap had passed after its last
     event when the latest document arrived. Later documents correct final sessions as well.
     """
-    gap = gap_minutes * 60_000_000
-
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        held = [np.array(column) for column in state.get] if state.exists else [np.zeros(0, int)] * 3 + [np.zeros(0)]
-        news = pd.concat(frames)
-        time = news["time"].to_numpy()
-        mine = [time, time, np.ones(len(time), int), news["seconds"].to_numpy()]
-        now = join_intervals(*(np.concatenate(pair) for pair in zip(held, mine)), gap)
-        state.update(tuple(column.tolist() for column in now))
-        before, after = ({row[0]: row for row in zip(*(c.tolist() for c in columns))} for columns in (held, now))
-        changed = [row for start, row in after.items() if before.get(start) != row]
-        # A session that another has taken in is written once more, without events.
-        changed += [(start, start, 0, 0.0) for start in before.keys() - after.keys()]
-        yield pd.DataFrame([(key[0], *row, news["arrived"].max()) for row in changed],
-                           columns=["user_id", "start", "last", "events", "seconds", "arrived"])
-
-    docs = (_distinct_objects(spark, source, max_files_per_trigger).where("user_id is not null and event_time is not null")
-            .select("user_id", F.unix_micros("event_time").alias("time"), F.col("session_duration_sec").alias("seconds"),
-                    F.unix_micros("ingested_at").alias("arrived")))
-    changes = docs.groupBy("user_id").applyInPandasWithState(update, _CHANGE, _STATE, "update", "NoTimeout").select(
-        "user_id", F.timestamp_micros("start").alias("session_start"), F.timestamp_micros("last").alias("session_end"), "events",
-        F.col("seconds").alias("total_duration_sec"), F.timestamp_micros("arrived").alias("arrived"), F.lit(False).alias("is_final"))
-
     def combine(rows: DataFrame) -> DataFrame:
         clock = rows.agg(F.max("arrived")).first()[0]
-        passed = F.unix_micros(F.lit(clock)) - F.unix_micros("session_end") > gap
-        return latest("user_id", "session_start")(rows).where("events > 0").withColumn("is_final", passed)
+        passed = F.unix_micros(F.lit(clock)) - F.unix_micros("session_end") > gap_minutes * 60_000_000
+        return joined_sessions(rows, gap_minutes).withColumn("is_final", passed)
 
     table = KeyedTable(spark, f"{out}/sessions", _TABLE, combine)
-    return _kept(changes.writeStream.outputMode("update"), table, f"{out}/_checkpoint").drop("arrived", "is_final")
+
+    def store_sessions(batch: DataFrame, batch_id: int) -> None:
+        # Events meet within an hour first, so that a busy user's are not sorted in one task.
+        by_hour = joined_sessions(batch.withColumn("_hour", F.date_trunc("hour", "session_start")), gap_minutes, "_hour")
+        table.write(by_hour.withColumn("is_final", F.lit(False)), batch_id)
+
+    events = (_distinct_objects(spark, source, max_files_per_trigger).where("user_id is not null and event_time is not null")
+              .select("user_id", F.col("event_time").alias("session_start"), F.col("event_time").alias("session_end"),
+                      F.lit(1).cast("long").alias("events"), F.col("session_duration_sec").alias("total_duration_sec"),
+                      F.col("ingested_at").alias("arrived")))
+    _run(events.writeStream.foreachBatch(store_sessions), f"{out}/_checkpoint")
+    table.fold()
+    return table.read().drop("arrived", "is_final")

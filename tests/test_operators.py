@@ -15,7 +15,7 @@ from churnscope.operators.engagement import engagement_segments, two_sample_t
 from churnscope.operators import matching
 from churnscope.operators.matching import similar_company_names
 from churnscope.operators.ranking import interpolated_quantiles, rank_desc
-from churnscope.operators.sessions import activity_sessions
+from churnscope.operators.sessions import activity_sessions, joined_sessions
 
 UTC = dt.timezone.utc
 
@@ -234,3 +234,14 @@ def test_duplicates_compare_names_within_a_domain_only(spark, monkeypatch):
     monkeypatch.setattr(matching, "similar_sets", lambda *given: found.append(real(*given)) or found[-1])
     assert [(r.customer_id_1, r.customer_id_2) for r in matching.duplicate_accounts(accounts, members).collect()] == [(0, 1)]
     assert [pairs.count() for pairs in found] == [1]
+
+
+def test_sessions_join_what_a_longer_one_reaches(spark):
+    minute = lambda m: dt.datetime(2026, 1, 1) + dt.timedelta(minutes=m)
+    found = [("a", 0, 100, 5), ("a", 10, 20, 2), ("a", 130, 130, 1), ("a", 161, 170, 3), ("b", 120, 125, 1)]
+    df = spark.createDataFrame([(u, minute(s), minute(e), n, 1.0, minute(200 + s)) for u, s, e, n in found],
+                               "user_id string, session_start timestamp, session_end timestamp, events long, "
+                               "total_duration_sec double, arrived timestamp")
+    got = sorted(tuple(r) for r in joined_sessions(df).collect())
+    assert got == [("a", minute(0), minute(130), 8, 3.0, minute(330)), ("a", minute(161), minute(170), 3, 1.0, minute(361)),
+                   ("b", minute(120), minute(125), 1, 1.0, minute(320))]
