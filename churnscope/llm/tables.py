@@ -2,20 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.session import work_dir
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written as Parquet into a new folder below the shared checkpoint folder and
-    read from there: computed once, and read again by whatever loses an executor."""
-    path = work_dir(df.sparkSession, "stored", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from churnscope.session import stored as stored, work_dir
 
 
 def row_key() -> Column:

@@ -236,6 +236,18 @@ def test_duplicates_compare_names_within_a_domain_only(spark, monkeypatch):
     assert [pairs.count() for pairs in found] == [1]
 
 
+def test_duplicates_leave_out_accounts_that_share_nothing(spark, monkeypatch):
+    # Made-up accounts: the first two are of one domain, the next two have a member in common.
+    accounts = spark.range(300).selectExpr("id customer_id", "concat('Acme Tools Holding ', id) company_name",
+                                           "concat('a@', greatest(id, 1), '.test') contact_email")
+    members = accounts.selectExpr("customer_id member_id", "customer_id", "concat(if(customer_id = 3, 2, customer_id), '@people.test') email")
+    compared, real = [], matching.named_accounts
+    monkeypatch.setattr(matching, "named_accounts", lambda customers: compared.append(customers) or real(customers))
+    pairs = matching.duplicate_accounts(accounts, members).collect()
+    assert sorted((r.customer_id_1, r.customer_id_2) for r in pairs) == [(0, 1), (2, 3)]
+    assert [customers.count() for customers in compared] == [4]
+
+
 def test_sessions_join_what_a_longer_one_reaches(spark):
     minute = lambda m: dt.datetime(2026, 1, 1) + dt.timedelta(minutes=m)
     found = [("a", 0, 100, 5), ("a", 10, 20, 2), ("a", 130, 130, 1), ("a", 161, 170, 3), ("b", 120, 125, 1)]
