@@ -145,8 +145,10 @@ def merge_duplicate_accounts(spark: SparkSession, tables_dir: str, out_dir: str
     pairs = written("pairs", lambda: matching.duplicate_accounts(t.customers, t.team_members))
     written("to_investigate", lambda: pairs.where("signals_matched = 2"))
     survivors = written("accounts", lambda: clusters.account_survivors(t.customers, pairs.where("signals_matched = 3")))
+    # Few accounts are merged: Spark can send these to the rows of the tables, which then stay where they are.
+    merged = written("merged", lambda: survivors.where("customer_id != survivor_id"))
     subscriptions, invoices, tickets, _ = (
-        written(name, lambda: clusters.under_survivors(getattr(t, name), survivors))
+        written(name, lambda: clusters.under_survivors(getattr(t, name), merged))
         for name in ("subscriptions", "billing_invoices", "support_tickets", "team_members"))
     return clusters.merged_accounts(t.customers, survivors, subscriptions, invoices, tickets)
 

@@ -300,6 +300,14 @@ def test_merged_accounts_keep_all_rows(spark, sf001, tmp_path):
     assert spark.read.parquet(f"{out}/to_investigate").where("signals_matched != 2").count() == 0
 
 
+def test_only_merged_accounts_are_joined_with_the_tables(spark, sf001, tmp_path, monkeypatch):
+    joined, real = [], jobs.clusters.under_survivors
+    monkeypatch.setattr(jobs.clusters, "under_survivors", lambda rows, merged: joined.append(merged) or real(rows, merged))
+    jobs.merge_duplicate_accounts(spark, sf001, str(tmp_path / "merged"))
+    accounts = spark.read.parquet(f"{tmp_path}/merged/accounts")
+    assert [m.count() for m in joined] == [accounts.where("customer_id != survivor_id").count()] * 4
+
+
 def test_exported_documents_count_line_by_line(spark, tmp_path):
     # Made-up export: two equal lines, one without a known account, one broken.
     line = '{"customer_id": "3", "timestamp": "2026-01-02 03:04:05", "session_duration_sec": 2}'
