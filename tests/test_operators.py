@@ -248,6 +248,44 @@ def test_duplicates_leave_out_accounts_that_share_nothing(spark, monkeypatch):
     assert [customers.count() for customers in compared] == [4]
 
 
+def test_similar_names_are_found_whatever_their_number(spark, monkeypatch):
+    # Made-up names, some of them of several accounts, which are dealt into small parts here.
+    monkeypatch.setattr(matching, "SLICE", 3)
+    monkeypatch.setattr(matching, "TOGETHER", 2)
+    names = ["Acme Tools", "acme  tools", "Tools, Acme", "Acme Tools Ltd", "ACME Tool", "Aaaa", "aaaaa", "Öl & Gas Öl", "Öl Gas", "--", None,
+             "Borealis Tools", "Borealis Tool Works", "Acme Works"] * 3
+    customers = spark.createDataFrame(list(enumerate(names)), "customer_id long, company_name string")
+
+    def trigrams(name):
+        words = "".join(c if c.isalnum() else " " for c in (name or "").lower()).split()
+        return {f"  {w} "[i:i + 3] for w in words for i in range(len(w) + 1)}
+
+    grams = [trigrams(name) for name in names]
+    expected = {(i, j): len(a & b) / len(a | b) for i, a in enumerate(grams) for j, b in enumerate(grams)
+                if i < j and 100 * len(a & b) >= 55 * len(a | b) > 0}
+    rows = matching.similar_company_names(customers).collect()
+    assert len(rows) == len(expected) and {(r[0], r[1]): r[2] for r in rows} == expected
+
+
+def _joins(df) -> list[str]:
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "20000")
+    yield
+    spark.conf.set(key, old)
+
+
+def test_similar_pairs_are_not_shuffled(spark, small_broadcasts):
+    customers = spark.range(3000).selectExpr("id customer_id", "concat('Acme ', hex(id * 7919)) company_name")
+    # The last join is that of the names: no later one deals out their pairs again.
+    assert "_slice" in _joins(matching.similar_company_names(customers))[0]
+
+
 def test_sessions_join_what_a_longer_one_reaches(spark):
     minute = lambda m: dt.datetime(2026, 1, 1) + dt.timedelta(minutes=m)
     found = [("a", 0, 100, 5), ("a", 10, 20, 2), ("a", 130, 130, 1), ("a", 161, 170, 3), ("b", 120, 125, 1)]
