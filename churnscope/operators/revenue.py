@@ -23,6 +23,7 @@ from churnscope.functions.dates import (as_datetime, date_midnight_utc, day_text
 from churnscope.functions.numeric import WIDE, div_round
 from churnscope.operators.ranking import rank_desc
 from churnscope.operators.subscriptions import current_tiers, latest_subscription_per_customer
+from churnscope.session import stored
 
 MONEY = T.DecimalType(12, 2)
 TOTAL = T.DecimalType(18, 2)
@@ -209,7 +210,9 @@ def downgrades_after_tickets(customers: DataFrame, subscriptions: DataFrame, pla
                         F.col("plan_name").alias("curr_plan_name"),
                         F.col("plan_tier").alias("curr_plan_tier"),
                         F.col("monthly_price_usd").alias("curr_monthly_price_usd"))
-    rows = (recent.join(counted, ["customer_id", "downgrade_date"])
+    # Few downgrades are left: once they are stored, Spark can send them to the accounts, which then
+    # stay where they are.
+    rows = (stored(recent.join(counted, ["customer_id", "downgrade_date"]))
             .join(customers.select("customer_id", "company_name", "contact_email",
                                    "industry", "company_size"), "customer_id")
             .join(prev, "prev_plan_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from churnscope.operators import activity as act
 from churnscope.operators.clusters import connected_components
 from churnscope.operators.engagement import engagement_segments, two_sample_t
-from churnscope.operators import matching
+from churnscope.operators import matching, revenue
 from churnscope.operators.matching import similar_company_names
 from churnscope.operators.ranking import interpolated_quantiles, rank_desc
 from churnscope.operators.sessions import activity_sessions, joined_sessions
@@ -286,6 +286,17 @@ def test_similar_pairs_are_not_shuffled(spark, small_broadcasts):
     assert "_slice" in _joins(matching.similar_company_names(customers))[0]
 
 
+def test_few_downgrades_leave_the_accounts_where_they_are(spark, small_broadcasts):
+    customers = spark.range(5000).selectExpr("id customer_id", "'a' company_name", "'b' contact_email", "'c' industry", "'d' company_size")
+    plans = spark.createDataFrame([(1, "Big", "pro", 20), (2, "Small", "basic", 10)], "plan_id long, plan_name string, plan_tier string, monthly_price_usd long")
+    subs = spark.sql("""select * from values (1L, 7L, 1L, date'2026-01-01', date'2026-09-01'), (2L, 7L, 2L, date'2026-09-02', null)
+                        t(subscription_id, customer_id, plan_id, start_date, end_date)""")
+    tickets = spark.range(5).selectExpr("id ticket_id", "7L customer_id", "timestamp'2026-08-30 00:00:00' created_at")
+    found = revenue.downgrades_after_tickets(customers, subs, plans, tickets, "2026-10-01 00:00:00")
+    assert [(r.customer_id, r.tickets_before_downgrade) for r in found.collect()] == [(7, 5)]
+    assert not [join for join in _joins(found) if "SortMergeJoin" in join]
+
+
 def test_sessions_join_what_a_longer_one_reaches(spark):
     minute = lambda m: dt.datetime(2026, 1, 1) + dt.timedelta(minutes=m)
     found = [("a", 0, 100, 5), ("a", 10, 20, 2), ("a", 130, 130, 1), ("a", 161, 170, 3), ("b", 120, 125, 1)]
