@@ -288,7 +288,8 @@ def test_similar_pairs_are_not_shuffled(spark, small_broadcasts):
 
 def test_few_downgrades_leave_the_accounts_where_they_are(spark, small_broadcasts):
     customers = spark.range(5000).selectExpr("id customer_id", "'a' company_name", "'b' contact_email", "'c' industry", "'d' company_size")
-    plans = spark.createDataFrame([(1, "Big", "pro", 20), (2, "Small", "basic", 10)], "plan_id long, plan_name string, plan_tier string, monthly_price_usd long")
+    plans = spark.sql("""select * from values (1L, 'Big', 'pro', 20L), (2L, 'Small', 'basic', 10L)
+                         t(plan_id, plan_name, plan_tier, monthly_price_usd)""")
     subs = spark.sql("""select * from values (1L, 7L, 1L, date'2026-01-01', date'2026-09-01'), (2L, 7L, 2L, date'2026-09-02', null)
                         t(subscription_id, customer_id, plan_id, start_date, end_date)""")
     tickets = spark.range(5).selectExpr("id ticket_id", "7L customer_id", "timestamp'2026-08-30 00:00:00' created_at")
