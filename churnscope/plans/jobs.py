daily_usage_from_export: read and parse the export once for both outputs

Symptom: The job read the exported documents and parsed each of them twice, once for the quarantined lines and once for the daily usage table.
Evidence: On 1.6 million documents both writes scanned all lines; parsing took 49 and 42 s of task time, and the query read 6,159,379 rows and used 1,330 s of JVM CPU per GB.
Fix: Parse the lines once and keep on disk, until both outputs are written, only the columns that they need, with the text of broken lines alone.
Effect: at 1 GB of input CPU 891 -> 688 s, shuffle 1.55 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 7.45 -> 4.45 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4013 -> 3058 s, shuffle 11.04 -> 11.04 GB, spill 0.00 -> 0.00 GB, read 44.39 -> 26.43 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 884 -> 661 s, shuffle 1.55 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 7.45 -> 4.45 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -117,10 +117,18 @@ def daily_usage_from_export(spark: SparkSession, export: str, tables_dir: str, o
     use_utc(spark)
     out = _out(spark, "daily_usage", tables_dir, out_dir, export)
     inputs = run_key(input_fingerprint(spark, export), inputs_key(spark, tables_dir, "customers"))
-    documents = act.parse_documents(read_activity_export(spark, export))
-    store.write_once(documents.where("not is_object").select("doc"), f"{out}/quarantine", inputs)
-    store.write_once(act.daily_account_usage(documents.where("is_object"), Tables(spark, tables_dir).customers),
-                     f"{out}/usage", inputs)
+    # Both outputs come from one pass over the export. What is kept between the two writes is what
+    # they need of each document, on disk, so that memory is left to the aggregate.
+    documents = (act.parse_documents(read_activity_export(spark, export))
+                 .select("is_object", "customer_id_clean", "event_time", "feature", "session_duration_sec",
+                         F.when(~F.col("is_object"), F.col("doc")).alias("doc"))
+                 .persist(StorageLevel.DISK_ONLY))
+    try:
+        store.write_once(documents.where("not is_object").select("doc"), f"{out}/quarantine", inputs)
+        store.write_once(act.daily_account_usage(documents.where("is_object"), Tables(spark, tables_dir).customers),
+                         f"{out}/usage", inputs)
+    finally:
+        documents.unpersist()
     return spark.read.parquet(f"{out}/usage")
 
 

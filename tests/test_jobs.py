@@ -318,3 +318,19 @@ def test_exported_documents_count_line_by_line(spark, tmp_path):
     usage = jobs.daily_usage_from_export(spark, f"{tmp_path}/export", f"{tmp_path}/tables", f"{tmp_path}/out")
     assert rows(usage) == [(3, dt.date(2026, 1, 2), None, 2, 4.0)]
     assert [r.doc for r in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()] == ["{broken"]
+
+
+def test_an_export_is_parsed_once_for_both_outputs(spark, tmp_path, monkeypatch):
+    # Made-up export with an empty line, a list, a text, and documents that lack an account or a time.
+    known = '{"customerId": 3, "timestamp": "2026-01-02T23:30:00-02:00", "feature": "a b", "session_duration_sec": -1.5}'
+    lines = [known, known, "", "[1]", '"text"', '{"timestamp": "2026-01-02 00:00:00"}', '{"customer_id": 3, "timestamp": null}']
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(f"{tmp_path}/export")
+    customers = spark.createDataFrame([(3,), (None,)], "customer_id long")
+    conformed = [F.col(f.name) if f.name == "customer_id" else F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["customers"]]
+    customers.select(*conformed).write.parquet(f"{tmp_path}/tables/customers.parquet")
+    plans, real = [], store.write_once
+    monkeypatch.setattr(store, "write_once", lambda df, *to: plans.append(df._jdf.queryExecution().executedPlan().toString()) or real(df, *to))
+    usage = jobs.daily_usage_from_export(spark, f"{tmp_path}/export", f"{tmp_path}/tables", f"{tmp_path}/out")
+    assert rows(usage) == [(3, dt.date(2026, 1, 3), "a b", 2, -3.0)]
+    assert rows(spark.read.parquet(f"{tmp_path}/out/quarantine")) == sorted([("",), ("[1]",), ('"text"',)], key=repr)
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
