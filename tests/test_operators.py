@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from churnscope.operators import activity as act
 from churnscope.operators.clusters import connected_components
 from churnscope.operators.engagement import engagement_segments, two_sample_t
-from churnscope.operators import matching, revenue
+from churnscope.operators import history, matching, revenue
 from churnscope.operators.matching import similar_company_names
 from churnscope.operators.ranking import interpolated_quantiles, rank_desc
 from churnscope.operators.sessions import activity_sessions, joined_sessions
@@ -307,3 +307,33 @@ def test_sessions_join_what_a_longer_one_reaches(spark):
     got = sorted(tuple(r) for r in joined_sessions(df).collect())
     assert got == [("a", minute(0), minute(130), 8, 3.0, minute(330)), ("a", minute(161), minute(170), 3, 1.0, minute(361)),
                    ("b", minute(120), minute(125), 1, 1.0, minute(320))]
+
+
+def _month_history(spark, customers, tickets="select 1L customer_id, timestamp'2020-01-01 00:00:00' created_at where false"):
+    """The history up to 2026-05 of made-up accounts, with two subscriptions, invoices and usage of account 1."""
+    subs = """select * from values (1L, 5L, 8L, date'2026-01-31'), (1L, 6L, 9L, date'2026-03-01'), (1L, 7L, 8L, null)
+              t(customer_id, subscription_id, plan_id, start_date)"""
+    paid = """select *, 'paid' status from values (1L, 1L, 2.5BD, timestamp'2026-02-01 00:00:00'), (1L, 1L, 2.5BD, timestamp'2026-02-01 00:00:00'),
+              (2L, 1L, null, timestamp'2026-02-02 00:00:00') t(invoice_id, customer_id, total_usd, issued_at)"""
+    usage = "select * from values (1L, date'2026-02-03', 4L), (1L, date'2026-02-03', 4L), (null, date'2026-02-03', 1L) t(customer_id, date, sessions)"
+    plans = "select * from values (8L, 'basic') t(plan_id, plan_tier)"
+    return history.account_month_history(*map(spark.sql, (customers, subs, plans, paid, tickets, usage)), "2026-05")
+
+
+def test_month_history_of_odd_accounts(spark):
+    # Account 1 comes twice with a gap between, account 2 leaves before it comes, account 3 was never created.
+    customers = """select * from values
+        (1L, timestamp'2026-01-15 00:00:00', timestamp'2026-02-20 00:00:00'), (1L, timestamp'2026-04-01 00:00:00', null),
+        (1L, timestamp'2026-05-01 00:00:00', timestamp'2026-07-01 00:00:00'), (2L, timestamp'2026-03-01 00:00:00', timestamp'2026-02-01 00:00:00'),
+        (3L, null, null), (null, timestamp'2026-02-01 00:00:00', timestamp'2026-03-31 23:59:59') t(customer_id, created_at, churned_at)"""
+    tickets = "select * from values (1L, timestamp'2026-03-05 00:00:00'), (1L, timestamp'2026-05-05 00:00:00'), (1L, null) t(customer_id, created_at)"
+    found = [tuple(r) for r in _month_history(spark, customers, tickets).orderBy("customer_id", "month").collect()]
+    assert found == [(None, "2026-02", None, 1, 0, 0, False), (None, "2026-03", None, 0, 0, 0, True),
+                     (1, "2026-01", "basic", 0, 0, 0, False), (1, "2026-02", "basic", 8, 0, 2.5, True),
+                     (1, "2026-04", None, 0, 0, 0, False), (1, "2026-05", None, 0, 1, 0, False)]
+
+
+def test_quiet_months_of_accounts_are_not_shuffled(spark):
+    customers = "select id customer_id, timestamp'2016-06-01 00:00:00' created_at, cast(null as timestamp) churned_at from range(100)"
+    found = _month_history(spark, customers)
+    assert _rows_shuffled(found) < 10 * 100 < found.count() == 120 * 100
